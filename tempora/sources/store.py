@@ -45,11 +45,12 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Append ``df`` and return the table (``df``'s schema and no rows if nothing was ever written)."""
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return self.read(name)
+        return self.read(name) if self.exists(name) else df.limit(0)
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                   sort_by: list[str] | None = None) -> DataFrame:
