@@ -56,10 +56,23 @@ def asof_steps(right: DataFrame, by: Sequence[str], right_time: str,
     return steps
 
 
-def _bucketed(steps: DataFrame) -> DataFrame:
+def bucket_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replicate each step into every year bucket it covers; step keys become ``_r_<key>``."""
     first = _clamp_year(F.col("_start"))
     last = F.coalesce(_clamp_year(F.date_sub(F.col("_end").cast("date"), 1)), F.lit(HORIZON_YEAR))
-    return steps.withColumn("_bucket", F.explode(F.sequence(first, F.greatest(first, last))))
+    bucketed = steps.withColumn("_bucket", F.explode(F.sequence(first, F.greatest(first, last))))
+    return bucketed.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_bucket", "_start", "_end", "_b")
+
+
+def join_steps(left: DataFrame, buckets: DataFrame, by: Sequence[str], left_time: str,
+               how: str = "left") -> DataFrame:
+    """Join left rows to the bucketed steps covering their time (equi-join on key and year)."""
+    lt = F.col(left_time)
+    cond = [F.col(b) == F.col(f"_r_{b}") for b in by]
+    cond.append(_clamp_year(lt) == F.col("_bucket"))
+    cond.append(lt >= F.col("_start"))
+    cond.append(F.col("_end").isNull() | (lt < F.col("_end")))
+    return left.join(buckets, on=_and(cond), how=how)
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str, right_time: str,
@@ -72,21 +85,11 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     the left time (dates only).  Left rows without a qualifying right row get
     NULL payload.
     """
-    return _asof_by_steps(left, right, by, left_time, right_time, rank, payload, strict)
-
-
-def _asof_by_steps(left, right, by, left_time, right_time, rank, payload, strict):
     steps = asof_steps(right, by, right_time, rank, payload)
     if strict:
         # A right row at t serves left rows after t: shift the step start past t.
         steps = steps.withColumn("_start", F.date_add("_start", 1)).withColumn("_end", F.date_add("_end", 1))
-    buckets = _bucketed(steps).select(*[F.col(b).alias(f"_r_{b}") for b in by], "_bucket", "_start", "_end", "_b")
-    lt = F.col(left_time)
-    cond = [F.col(b) == F.col(f"_r_{b}") for b in by]
-    cond.append(_clamp_year(lt) == F.col("_bucket"))
-    cond.append(lt >= F.col("_start"))
-    cond.append(F.col("_end").isNull() | (lt < F.col("_end")))
-    joined = left.join(buckets, on=_and(cond), how="left")
+    joined = join_steps(left, bucket_steps(steps, by), by, left_time)
     return joined.select(*left.columns, *[F.col(f"_b.{p}").alias(p) for p in payload])
 
 
