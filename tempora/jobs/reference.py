@@ -76,8 +76,8 @@ def align_macro_to_trading_days(spark: SparkSession, data_dir: str, start: str =
     steps = asof_steps(prints, ["indicator_name"], "publication_date",
                        rank=["indicator_date", "publication_date"],
                        payload=["indicator_date", "publication_date", "indicator_value"])
-    joined = join_steps(days.select(F.col("calendar_date").alias("trading_date")), bucket_steps(steps),
-                        [], "trading_date")
+    joined = join_steps(days.select(F.col("calendar_date").alias("trading_date")), bucket_steps(steps, ["indicator_name"]),
+                        [], "trading_date", how="inner")
     return joined.select(F.col("_r_indicator_name").alias("indicator_name"), "trading_date",
                          F.col("_b.indicator_date").alias("value_date"),
                          F.col("_b.publication_date").alias("publication_date"),

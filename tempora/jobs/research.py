@@ -146,7 +146,7 @@ def return_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
             FROM {fact}),
         s AS (
             SELECT r.security_id, count(log_return) AS n_returns,
-                   max_by(close_price, price_date) / min_by(close_price, price_date) - 1 AS total_return,
+                   max_by(close_price, r.price_date) / min_by(close_price, r.price_date) - 1 AS total_return,
                    stddev_samp(CASE WHEN back <= 60 THEN log_return END) AS volatility_60d,
                    covar_samp(CASE WHEN m.market IS NOT NULL THEN price_change_pct END,
                               CASE WHEN price_change_pct IS NOT NULL THEN m.market END) AS cov,
