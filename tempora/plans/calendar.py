@@ -32,10 +32,10 @@ def trading_calendar(spark: SparkSession, prices: DataFrame, start: str = "2000-
                    WHERE price_date >= DATE'{start}' AND price_date <= to_date(arrived_at)),
         marked AS (
             SELECT d, dayofweek(d) IN (1, 7) AS is_weekend,
-                   ({fixed}) OR (dayofweek(d) NOT IN (1, 7)
-                                  AND d BETWEEN (SELECT min(price_date) FROM usable)
-                                            AND (SELECT max(price_date) FROM usable)
-                                  AND u.price_date IS NULL) AS is_holiday
+                   ({fixed}) OR coalesce(dayofweek(d) NOT IN (1, 7)
+                                         AND d BETWEEN (SELECT min(price_date) FROM usable)
+                                                   AND (SELECT max(price_date) FROM usable)
+                                         AND u.price_date IS NULL, false) AS is_holiday
             FROM days LEFT JOIN usable u ON u.price_date = d),
         flagged AS (SELECT *, NOT is_weekend AND NOT is_holiday AS is_trading_day FROM marked)
         SELECT d AS calendar_date, year(d) AS year, quarter(d) AS quarter, month(d) AS month,
