@@ -353,6 +353,36 @@ SELECT f.security_id, f.reporting_period_end AS first_period_end, l.reporting_pe
             THEN (power(CAST(l.revenue AS DOUBLE) / CAST(f.revenue AS DOUBLE), 1.0 / 5) - 1) * 100 END AS cagr_pct
 FROM firsts f JOIN lasts l ON f.security_id = l.security_id"""
 
+VALIDATE_PRICE_FILES_SQL = """
+WITH p AS (SELECT *, CASE WHEN security_id = '' THEN NULL ELSE security_id END AS sid FROM price_feed),
+moves AS (
+    SELECT source_file, bool_or(abs(close - prev) > 0.5 * prev) AS big_move FROM (
+        SELECT source_file, close,
+               lag(close) OVER (PARTITION BY source_file, security_id ORDER BY price_date) AS prev FROM p)
+    GROUP BY source_file),
+dups AS (
+    SELECT DISTINCT source_file FROM p GROUP BY source_file, security_id, price_date HAVING count(*) > 1),
+checks AS (
+    SELECT source_file, count(*) AS row_count,
+           (bool_or(sid IS NULL))::INT + (bool_or(price_date IS NULL))::INT + (bool_or(open IS NULL))::INT
+         + (bool_or(high IS NULL))::INT + (bool_or(low IS NULL))::INT + (bool_or(close IS NULL))::INT
+         + (bool_or(volume IS NULL))::INT
+         + coalesce(bool_or(price_date > DATE '2024-12-31'), false)::INT
+         + coalesce(bool_or(price_date < DATE '2000-01-01'), false)::INT
+         + coalesce(bool_or(open <= 0), false)::INT + coalesce(bool_or(open > 1000000), false)::INT
+         + coalesce(bool_or(high <= 0), false)::INT + coalesce(bool_or(high > 1000000), false)::INT
+         + coalesce(bool_or(low <= 0), false)::INT + coalesce(bool_or(low > 1000000), false)::INT
+         + coalesce(bool_or(close <= 0), false)::INT + coalesce(bool_or(close > 1000000), false)::INT
+         + coalesce(bool_or(high < low), false)::INT
+         + coalesce(bool_or(close < low OR close > high), false)::INT AS error_count,
+           (bool_or(sid IS NULL))::INT AS null_id_warning
+    FROM p GROUP BY source_file)
+SELECT c.source_file, c.row_count, CAST(c.error_count AS BIGINT) AS error_count,
+       CAST(coalesce(m.big_move, false)::INT + c.null_id_warning + (d.source_file IS NOT NULL)::INT AS BIGINT)
+           AS warning_count,
+       c.error_count = 0 AS is_valid
+FROM checks c LEFT JOIN moves m ON m.source_file = c.source_file LEFT JOIN dups d ON d.source_file = c.source_file"""
+
 # Query name -> statement.
 STATEMENTS = {
     "adjustment_factors": ADJUSTMENT_FACTORS_SQL,
@@ -383,4 +413,5 @@ STATEMENTS = {
     "current_index_constituents": CURRENT_INDEX_CONSTITUENTS_SQL,
     "index_constituents_as_of": INDEX_CONSTITUENTS_AS_OF_SQL,
     "revenue_cagr": REVENUE_CAGR_SQL,
+    "validate_price_files": VALIDATE_PRICE_FILES_SQL,
 }
