@@ -358,7 +358,8 @@ WITH p AS (SELECT *, CASE WHEN security_id = '' THEN NULL ELSE security_id END A
 moves AS (
     SELECT source_file, bool_or(abs(close - prev) > 0.5 * prev) AS big_move FROM (
         SELECT source_file, close,
-               lag(close) OVER (PARTITION BY source_file, security_id ORDER BY price_date) AS prev FROM p)
+               lag(close) OVER (PARTITION BY source_file, security_id ORDER BY price_date, arrived_at, close) AS prev
+        FROM p)
     GROUP BY source_file),
 dups AS (
     SELECT DISTINCT source_file FROM p GROUP BY source_file, security_id, price_date HAVING count(*) > 1),
@@ -383,6 +384,198 @@ SELECT c.source_file, c.row_count, CAST(c.error_count AS BIGINT) AS error_count,
        c.error_count = 0 AS is_valid
 FROM checks c LEFT JOIN moves m ON m.source_file = c.source_file LEFT JOIN dups d ON d.source_file = c.source_file"""
 
+FLOW_VERSIONS = """
+fl AS (SELECT * FROM flow_feed WHERE security_id IS NOT NULL AND flow_date IS NOT NULL),
+flo AS (
+    SELECT *, row_number() OVER k AS seq, lag(fii_buy_value) OVER k AS p1, lag(fii_sell_value) OVER k AS p2,
+           lag(dii_buy_value) OVER k AS p3, lag(dii_sell_value) OVER k AS p4
+    FROM fl WINDOW k AS (PARTITION BY security_id, flow_date
+                         ORDER BY arrived_at, source_file, fii_buy_value, fii_sell_value, dii_buy_value,
+                                  dii_sell_value)),
+flv AS (
+    SELECT *, arrived_at AS valid_from,
+           lead(arrived_at) OVER (PARTITION BY security_id, flow_date ORDER BY arrived_at, source_file, fii_buy_value,
+                                  fii_sell_value, dii_buy_value, dii_sell_value)
+               AS valid_to
+    FROM flo
+    WHERE seq = 1 OR fii_buy_value IS DISTINCT FROM p1 OR fii_sell_value IS DISTINCT FROM p2
+       OR dii_buy_value IS DISTINCT FROM p3 OR dii_sell_value IS DISTINCT FROM p4)"""
+
+PRICE_CHANGE_BREACHES_SQL = """
+WITH p AS (
+    SELECT security_id, price_date, close,
+           last_value(close IGNORE NULLS) OVER (PARTITION BY security_id ORDER BY price_date, arrived_at, close
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_close
+    FROM price_feed
+    WHERE security_id IS NOT NULL
+      AND security_id NOT IN (SELECT security_id FROM corporate_action_feed WHERE security_id IS NOT NULL))
+SELECT security_id, price_date, close, prior_close,
+       CASE WHEN prior_close <> 0 THEN (CAST(close AS DOUBLE) / CAST(prior_close AS DOUBLE) - 1) * 100 END
+           AS pct_change
+FROM p
+WHERE close IS NOT NULL AND prior_close IS NOT NULL AND abs(close - prior_close) * 100 > 50 * abs(prior_close)"""
+
+FINANCIALS_AS_OF_SQL = f"""
+WITH {STATEMENT_VERSIONS}
+SELECT security_id, reporting_period_end, publication_date, revenue, ebitda, net_income, total_assets,
+       total_liabilities, total_equity, valid_from
+FROM vault
+WHERE publication_date <= DATE '2020-06-30' AND valid_from <= TIMESTAMP '2020-06-30 00:00:00'
+  AND (valid_to IS NULL OR TIMESTAMP '2020-06-30 00:00:00' < valid_to)"""
+
+RESTATEMENT_HISTORY_SQL = f"""
+WITH {STATEMENT_VERSIONS},
+counted AS (SELECT *, count(*) OVER (PARTITION BY security_id, reporting_period_end) AS n FROM vault)
+SELECT security_id, reporting_period_end,
+       CAST(row_number() OVER (PARTITION BY security_id, reporting_period_end
+                               ORDER BY publication_date, valid_from) AS INTEGER) AS version_seq,
+       publication_date, valid_from, valid_to, revenue, net_income
+FROM counted WHERE n > 1"""
+
+FIN_FACT = """
+ffact AS (
+    SELECT v.*, c.security_key, count(*) OVER (PARTITION BY v.security_id, v.reporting_period_end) > 1 AS is_restated
+    FROM vault v JOIN cur c ON v.security_id = c.security_id
+    WHERE v.valid_to IS NULL AND v.reporting_period_end BETWEEN DATE '2007-01-01' AND DATE '2024-12-31')"""
+
+REVENUE_GROWTH_SQL = f"""
+WITH {STATEMENT_VERSIONS}, {CURRENT_SECURITIES}, {FIN_FACT},
+q AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end
+                                                  ORDER BY publication_date DESC) AS rq FROM ffact) WHERE rq = 1),
+g AS (SELECT *, lag(revenue, 4) OVER w AS revenue_4q_ago, lag(net_income, 4) OVER w AS ni_4q
+      FROM q WINDOW w AS (PARTITION BY security_id ORDER BY reporting_period_end))
+SELECT security_id, reporting_period_end, publication_date, revenue, revenue_4q_ago,
+       CASE WHEN revenue_4q_ago > 0 AND revenue IS NOT NULL
+            THEN (CAST(revenue AS DOUBLE) - CAST(revenue_4q_ago AS DOUBLE)) / CAST(revenue_4q_ago AS DOUBLE) * 100 END
+           AS revenue_growth_pct,
+       CASE WHEN ni_4q > 0 AND net_income IS NOT NULL
+            THEN (CAST(net_income AS DOUBLE) - CAST(ni_4q AS DOUBLE)) / CAST(ni_4q AS DOUBLE) * 100 END
+           AS net_income_growth_pct
+FROM g"""
+
+LOAD_FACT_QUARTERLY_FINANCIALS_SQL = f"""
+WITH {STATEMENT_VERSIONS}, {CURRENT_SECURITIES}, {FIN_FACT}
+SELECT security_id, reporting_period_end, publication_date, security_key, publication_date AS as_of_date,
+       is_restated, revenue, gross_profit, ebitda, ebit, net_income, total_assets, total_liabilities, total_equity
+FROM ffact"""
+
+SECTOR_DAILY_AGGREGATES_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT}
+SELECT p.price_date, c.sector, count(DISTINCT p.security_id) AS num_securities, avg(p.close_price) AS avg_close,
+       sum(p.volume) AS total_volume, avg(p.price_change_pct) AS avg_change_pct,
+       stddev_samp(p.price_change_pct) AS stddev_change_pct
+FROM pfact p JOIN cur c ON p.security_id = c.security_id GROUP BY ALL"""
+
+MONTHLY_PRICE_REPORT_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT}
+SELECT p.security_id, CAST(date_trunc('month', p.price_date) AS DATE) AS month_start, c.sector,
+       count(*) AS trading_days, avg(p.close_price) AS avg_close, max(p.high_price) AS max_high,
+       min(p.low_price) AS min_low, sum(p.volume) AS total_volume
+FROM pfact p JOIN cur c ON p.security_id = c.security_id GROUP BY ALL"""
+
+ROLLING_RISK_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT}
+SELECT security_id, price_date, stddev_samp(price_change_pct) OVER w AS volatility_20d,
+       avg(volume) OVER w AS avg_volume_20d
+FROM pfact WINDOW w AS (PARTITION BY security_id ORDER BY price_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+MARKET_CAP_RANKINGS_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT}, {STATEMENT_VERSIONS}, {FIN_FACT},
+lc AS (SELECT security_id, arg_max(close_price, price_date) AS latest_close FROM pfact GROUP BY 1),
+le AS (SELECT security_id, arg_max(total_equity, (reporting_period_end, publication_date)) AS eq FROM ffact GROUP BY 1),
+u AS (SELECT c.security_id, c.sector, c.market_cap_category, lc.latest_close,
+             coalesce(le.eq, CAST(0 AS DECIMAL(18,2))) AS latest_equity,
+             lc.latest_close * CAST(coalesce(le.eq, 0) AS DOUBLE) AS market_cap
+      FROM cur c JOIN lc ON lc.security_id = c.security_id LEFT JOIN le ON le.security_id = c.security_id
+      WHERE c.delisting_date IS NULL)
+SELECT *, CAST(ntile(100) OVER (ORDER BY market_cap, security_id) AS INTEGER) AS percentile_rank FROM u"""
+
+LOAD_FACT_INSTITUTIONAL_FLOWS_SQL = f"""
+WITH {CURRENT_SECURITIES}, {FLOW_VERSIONS}
+SELECT f.security_id, f.flow_date, c.security_key, f.fii_buy_value - f.fii_sell_value AS net_fii_flow,
+       f.dii_buy_value - f.dii_sell_value AS net_dii_flow,
+       (f.fii_buy_value - f.fii_sell_value) + (f.dii_buy_value - f.dii_sell_value) AS total_institutional_flow
+FROM flv f JOIN cur c ON f.security_id = c.security_id
+WHERE f.valid_to IS NULL AND f.flow_date BETWEEN DATE '2012-01-01' AND DATE '2024-12-31'"""
+
+UPSERT_VAULT_FLOWS_SQL = f"""
+WITH {FLOW_VERSIONS}
+SELECT security_id, flow_date, fii_buy_value, fii_sell_value, dii_buy_value, dii_sell_value,
+       fii_buy_value - fii_sell_value AS net_fii_flow, dii_buy_value - dii_sell_value AS net_dii_flow,
+       valid_from, valid_to, valid_to IS NULL AS is_current
+FROM flv"""
+
+DESCRIBE_ACTIONS_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}
+SELECT security_id,
+       CAST(row_number() OVER (PARTITION BY security_id ORDER BY ex_date DESC, action_type) AS INTEGER)
+           AS rank_in_security,
+       action_type, ex_date, adjustment_factor,
+       CASE action_type
+           WHEN 'SPLIT' THEN CAST(split_ratio_from AS VARCHAR) || ':' || CAST(split_ratio_to AS VARCHAR)
+           WHEN 'BONUS' THEN CAST(bonus_ratio_from AS VARCHAR) || ':' || CAST(bonus_ratio_to AS VARCHAR)
+           WHEN 'DIVIDEND' THEN 'Rs ' || CAST(dividend_amount AS VARCHAR)
+           ELSE details END AS action_details
+FROM acts"""
+
+LOOKAHEAD_AUDIT_SQL = f"""
+WITH {KNOWN_PRICES},
+periods AS (SELECT security_id, reporting_period_end, max(publication_date) AS publication_date FROM financial_feed
+            WHERE security_id IS NOT NULL AND reporting_period_end IS NOT NULL AND publication_date IS NOT NULL
+            GROUP BY ALL),
+paired AS (SELECT k.security_id, k.price_date, s.publication_date
+           FROM known k ASOF LEFT JOIN periods s
+                ON k.security_id = s.security_id AND k.price_date >= s.reporting_period_end)
+SELECT security_id, count(*) AS rows_checked, count(*) FILTER (WHERE publication_date > price_date) AS lookahead_rows,
+       min(price_date) FILTER (WHERE publication_date > price_date) AS first_lookahead_date
+FROM paired GROUP BY security_id"""
+
+LISTED_UNIVERSE_AS_OF_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY
+              CASE WHEN valid_from <= DATE '2020-06-30' AND (valid_to IS NULL OR DATE '2020-06-30' < valid_to)
+                   THEN 0 ELSE 1 END,
+              CASE WHEN valid_from <= DATE '2020-06-30' AND (valid_to IS NULL OR DATE '2020-06-30' < valid_to)
+                   THEN valid_from END DESC NULLS LAST,
+              valid_from, security_key) AS rn
+    FROM security_master)
+SELECT security_id, security_name, sector, market_cap_category, listing_date, delisting_date
+FROM ranked WHERE rn = 1 AND listing_date <= DATE '2020-06-30'
+  AND (delisting_date IS NULL OR delisting_date > DATE '2020-06-30')"""
+
+MONTH_END_TRADING_DAYS_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2000-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)),
+usable AS (SELECT DISTINCT price_date FROM price_feed
+           WHERE price_date >= DATE '2000-01-01' AND price_date <= CAST(arrived_at AS DATE)),
+marked AS (
+    SELECT d, NOT (dayofweek(d) IN (0, 6)
+           OR (month(d) = 1 AND day(d) = 26) OR (month(d) = 8 AND day(d) = 15) OR (month(d) = 10 AND day(d) = 2)
+           OR (dayofweek(d) NOT IN (0, 6) AND d BETWEEN (SELECT min(price_date) FROM usable)
+                                                 AND (SELECT max(price_date) FROM usable)
+               AND d NOT IN (SELECT price_date FROM usable))) AS trading
+    FROM days)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month_start, max(d) FILTER (WHERE trading) AS last_trading_day,
+       count(*) FILTER (WHERE trading) AS trading_days, month(min(d)) IN (3, 6, 9, 12) AS is_quarter_end_month,
+       CASE WHEN month(min(d)) >= 4 THEN year(min(d)) ELSE year(min(d)) - 1 END AS fiscal_year
+FROM marked GROUP BY 1"""
+
+ORPHAN_AUDIT_SQL = """
+WITH m AS (SELECT DISTINCT security_id FROM security_master),
+c AS (
+    SELECT 'security_changes' AS t, security_id FROM security_changes UNION ALL
+    SELECT 'price_feed', security_id FROM price_feed UNION ALL
+    SELECT 'corporate_action_feed', security_id FROM corporate_action_feed UNION ALL
+    SELECT 'financial_feed', security_id FROM financial_feed UNION ALL
+    SELECT 'financial_metrics_long', security_id FROM financial_metrics_long UNION ALL
+    SELECT 'flow_feed', security_id FROM flow_feed UNION ALL
+    SELECT 'index_membership', security_id FROM index_membership)
+SELECT t AS child_table, 'security_id' AS child_column, 'security_master' AS parent_table,
+       'security_id' AS parent_column, count(*) AS child_rows, count(*) FILTER (WHERE c.security_id IS NULL)
+           AS null_key_rows,
+       count(*) FILTER (WHERE c.security_id IS NOT NULL AND m.security_id IS NULL) AS orphan_rows,
+       count(DISTINCT c.security_id) FILTER (WHERE m.security_id IS NULL) AS distinct_orphan_ids
+FROM c LEFT JOIN m ON c.security_id = m.security_id GROUP BY t"""
+
 # Query name -> statement.
 STATEMENTS = {
     "adjustment_factors": ADJUSTMENT_FACTORS_SQL,
@@ -414,4 +607,20 @@ STATEMENTS = {
     "index_constituents_as_of": INDEX_CONSTITUENTS_AS_OF_SQL,
     "revenue_cagr": REVENUE_CAGR_SQL,
     "validate_price_files": VALIDATE_PRICE_FILES_SQL,
+    "price_change_breaches": PRICE_CHANGE_BREACHES_SQL,
+    "financials_as_of": FINANCIALS_AS_OF_SQL,
+    "restatement_history": RESTATEMENT_HISTORY_SQL,
+    "revenue_growth": REVENUE_GROWTH_SQL,
+    "load_fact_quarterly_financials": LOAD_FACT_QUARTERLY_FINANCIALS_SQL,
+    "sector_daily_aggregates": SECTOR_DAILY_AGGREGATES_SQL,
+    "monthly_price_report": MONTHLY_PRICE_REPORT_SQL,
+    "rolling_risk": ROLLING_RISK_SQL,
+    "market_cap_rankings": MARKET_CAP_RANKINGS_SQL,
+    "load_fact_institutional_flows": LOAD_FACT_INSTITUTIONAL_FLOWS_SQL,
+    "upsert_vault_flows": UPSERT_VAULT_FLOWS_SQL,
+    "describe_actions": DESCRIBE_ACTIONS_SQL,
+    "lookahead_audit": LOOKAHEAD_AUDIT_SQL,
+    "listed_universe_as_of": LISTED_UNIVERSE_AS_OF_SQL,
+    "month_end_trading_days": MONTH_END_TRADING_DAYS_SQL,
+    "orphan_audit": ORPHAN_AUDIT_SQL,
 }

@@ -63,7 +63,7 @@ def describe_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     null_term = (F.when(t == "SPLIT", F.col("split_ratio_from").isNull() | F.col("split_ratio_to").isNull())
                  .when(t == "BONUS", F.col("bonus_ratio_from").isNull() | F.col("bonus_ratio_to").isNull())
                  .otherwise(F.lit(False)))
-    rank = F.row_number().over(Window.partitionBy("security_id").orderBy(F.desc("ex_date"), "action_type"))
+    rank = F.row_number().over(Window.partitionBy("security_id").orderBy(F.desc("ex_date"), F.asc_nulls_last("action_type")))
     return acts.select("security_id", rank.alias("rank_in_security"), "action_type", "ex_date",
                        "adjustment_factor", F.when(~null_term, label).alias("action_details"))
 

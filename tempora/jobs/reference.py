@@ -89,7 +89,8 @@ def align_macro_to_trading_days(spark: SparkSession, data_dir: str, start: str =
 def vault_flows(flow_feed: DataFrame) -> DataFrame:
     rows = flow_feed.filter(F.col("security_id").isNotNull() & F.col("flow_date").isNotNull())
     versions = version_history(rows, ["security_id", "flow_date"],
-                               [F.col("arrived_at"), F.col("source_file"), F.col("fii_buy_value")], FLOW_VALUES)
+                               [F.col("arrived_at"), F.col("source_file"),
+                                *[F.col(c).asc_nulls_last() for c in FLOW_VALUES]], FLOW_VALUES)
     return net_flows(versions).select("security_id", "flow_date", *FLOW_VALUES, "net_fii_flow", "net_dii_flow",
                                       "valid_from", "valid_to", "is_current")
 
@@ -97,7 +98,8 @@ def vault_flows(flow_feed: DataFrame) -> DataFrame:
 def vault_prices(price_feed: DataFrame) -> DataFrame:
     rows = price_feed.filter(F.col("security_id").isNotNull() & F.col("price_date").isNotNull())
     return version_history(rows, ["security_id", "price_date"],
-                           [F.col("arrived_at"), F.col("source_file"), F.col("close"), F.col("volume")],
+                           [F.col("arrived_at"), F.col("source_file"),
+                            *[F.col(c).asc_nulls_last() for c in ["close", "volume", "open", "high", "low"]]],
                            PRICE_VALUES)
 
 

@@ -66,7 +66,7 @@ def merge_versions(vault: DataFrame, batch: DataFrame, keys: Sequence[str], orde
         o.alias(f"_o{i}") for i, o in enumerate(order)])
     for i in range(len(order)):
         open_rows = open_rows.withColumn(f"_o{i}", F.lit(None).cast(batch_rows.schema[f"_o{i}"].dataType))
-    ordered = [F.col("_seq")] + [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
+    ordered = [F.col("_seq")] + [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order))]
     redone = version_history(open_rows.unionByName(batch_rows), keys, ordered, tracked, opened_at, carry)
     return untouched.unionByName(closed).unionByName(redone)
 

@@ -23,7 +23,7 @@ from tempora.sources.tables import ddl
 
 PRICE_KEY = ["security_id", "price_date"]
 PRICE_TRACKED = ["open", "high", "low", "close", "volume"]
-PRICE_ORDER = ["arrived_at", "source_file", "close", "volume"]
+PRICE_ORDER = ["arrived_at", "source_file", "close", "volume", "open", "high", "low"]
 
 
 def file_stream(spark: SparkSession, folder: str, feed: str, max_files: int | None = None,

@@ -21,9 +21,13 @@ def _job(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+# The scale the queries are checked at, and a small copy with NULLs, repeated rows and repeated keys.
+DATASETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=DATASETS)
+def sf_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
