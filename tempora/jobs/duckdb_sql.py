@@ -624,3 +624,219 @@ STATEMENTS = {
     "month_end_trading_days": MONTH_END_TRADING_DAYS_SQL,
     "orphan_audit": ORPHAN_AUDIT_SQL,
 }
+
+RECONCILE_ADJUSTMENTS_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}
+SELECT security_id, action_type, ex_date, factor, adjustment_factor AS vendor_factor,
+       abs(factor - CAST(adjustment_factor AS DOUBLE)) AS abs_diff,
+       coalesce(abs(factor - CAST(adjustment_factor AS DOUBLE)) <= 0.000001, false) AS matches
+FROM facs WHERE adjustment_factor IS NOT NULL"""
+
+RIGHTS_ADJUSTMENT_FACTOR_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS},
+r AS (SELECT *, (CAST(prior_close AS DOUBLE) * rights_ratio_to + CAST(rights_price AS DOUBLE) * rights_ratio_from)
+                / NULLIF(CAST(rights_ratio_to AS DOUBLE) + rights_ratio_from, 0) AS terp
+      FROM facs WHERE action_type = 'RIGHTS')
+SELECT security_id, ex_date, prior_close AS market_price, rights_price, terp,
+       terp / NULLIF(CAST(prior_close AS DOUBLE), 0) AS rights_factor
+FROM r"""
+
+PRICE_SERIES_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}
+SELECT security_id, price_date, CAST(open AS DOUBLE) * cumulative_factor AS open,
+       CAST(high AS DOUBLE) * cumulative_factor AS high, CAST(low AS DOUBLE) * cumulative_factor AS low,
+       CAST(close AS DOUBLE) * cumulative_factor AS close, CAST(round(volume / cumulative_factor) AS BIGINT) AS volume,
+       close AS unadjusted_close
+FROM adj WHERE price_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'"""
+
+TOP_PERFORMERS_SQL = f"""
+WITH r AS ({ROLLING_RETURNS_SQL}),
+t AS (SELECT * FROM r WHERE price_date = (SELECT max(price_date) FROM r) AND return_6m IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY return_6m DESC, security_id) AS INTEGER) AS rank, security_id, price_date,
+       close_price, return_6m
+FROM t ORDER BY return_6m DESC, security_id LIMIT 20"""
+
+LATEST_REVENUE_SQL = f"""
+WITH {STATEMENT_VERSIONS}, {CURRENT_SECURITIES}, {FIN_FACT}
+SELECT f.security_id, c.security_name, f.reporting_period_end, f.publication_date, f.revenue
+FROM ffact f JOIN cur c ON f.security_id = c.security_id
+ORDER BY f.reporting_period_end DESC, f.publication_date DESC, f.security_id LIMIT 20"""
+
+TOP_REVENUE_GROWTH_SQL = f"""
+WITH g AS ({REVENUE_GROWTH_SQL}), {CURRENT_SECURITIES},
+ranked AS (
+    SELECT c.sector, g.security_id, g.reporting_period_end, g.revenue_growth_pct,
+           row_number() OVER (PARTITION BY c.sector ORDER BY g.revenue_growth_pct DESC, g.security_id,
+                                                             g.reporting_period_end) AS rank
+    FROM g JOIN cur c ON g.security_id = c.security_id
+    WHERE g.reporting_period_end >= DATE '2023-01-01' AND g.revenue_growth_pct IS NOT NULL)
+SELECT sector, CAST(rank AS INTEGER) AS rank, security_id, reporting_period_end, revenue_growth_pct
+FROM ranked WHERE rank <= 10"""
+
+IMPROVING_MARGINS_SQL = f"""
+WITH r AS ({FINANCIAL_RATIOS_SQL}),
+q AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end
+                                                  ORDER BY publication_date DESC) AS rq FROM r) WHERE rq = 1),
+m AS (SELECT *, lag(ebitda_margin, 4) OVER (PARTITION BY security_id ORDER BY reporting_period_end)
+                    AS ebitda_margin_4q_ago FROM q),
+c AS (SELECT *, ebitda_margin - ebitda_margin_4q_ago AS margin_change FROM m
+      WHERE reporting_period_end >= DATE '2023-01-01' AND ebitda_margin - ebitda_margin_4q_ago IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY margin_change DESC, security_id, reporting_period_end) AS INTEGER) AS rank,
+       security_id, reporting_period_end, ebitda_margin, ebitda_margin_4q_ago, margin_change
+FROM c ORDER BY margin_change DESC, security_id, reporting_period_end LIMIT 20"""
+
+SECTOR_REVENUE_SQL = f"""
+WITH {STATEMENT_VERSIONS}, {CURRENT_SECURITIES},
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end
+                     ORDER BY publication_date DESC, arrived_at DESC, source_file DESC, hash_diff DESC) AS rn
+                     FROM stmts WHERE publication_date <= DATE '2024-12-31') WHERE rn = 1)
+SELECT c.sector, k.reporting_period_end, sum(k.revenue) AS total_revenue, count(*) AS num_securities
+FROM k JOIN cur c ON k.security_id = c.security_id
+WHERE k.reporting_period_end >= DATE '2020-01-01' GROUP BY ALL"""
+
+FINANCIAL_METRIC_SERIES_SQL = f"""
+WITH {STATEMENT_VERSIONS}
+SELECT security_id, reporting_period_end, publication_date, revenue AS metric_value
+FROM vault WHERE valid_to IS NULL AND reporting_period_end BETWEEN DATE '2015-01-01' AND DATE '2020-12-31'
+  AND publication_date <= DATE '2022-06-30'"""
+
+CANONICALIZE_METRICS_SQL = """
+WITH names AS (SELECT metric_name, replace(lower(trim(metric_name)), '_', ' ') AS n, count(*) AS row_count
+               FROM financial_metrics_long GROUP BY metric_name),
+glossary(col, term, synonyms) AS (VALUES
+    ('revenue', 'revenue', 'total revenue, revenue from operations, sales'),
+    ('ebitda', 'ebitda', 'operating profit before depreciation'),
+    ('net_income', 'net income', 'net profit, profit after tax, pat'),
+    ('total_assets', 'total assets', 'assets total'),
+    ('total_liabilities', 'total liabilities', 'liabilities total, total debt'),
+    ('total_equity', 'total equity', 'shareholders equity, net worth, book value')),
+m AS (SELECT names.metric_name, names.row_count,
+             (SELECT min(col) FROM glossary WHERE term = names.n) AS exact_col,
+             (SELECT min(col) FROM glossary WHERE contains(synonyms, names.n)) AS synonym_col
+      FROM names)
+SELECT metric_name, coalesce(exact_col, synonym_col) AS canonical_column,
+       CASE WHEN exact_col IS NOT NULL THEN 'exact' WHEN synonym_col IS NOT NULL THEN 'synonym' END AS match_type,
+       row_count
+FROM m"""
+
+AUDIT_QUERY_LOG_SQL = r"""
+WITH q AS (SELECT DISTINCT ON (query_id) query_id, user_name, query_timestamp, lower(query_text) AS t FROM query_log),
+r AS (SELECT *, list_distinct(list_concat(regexp_extract_all(t, 'from\s+(\w+\.)?(\w+)', 2),
+                                          regexp_extract_all(t, 'join\s+(\w+\.)?(\w+)', 2))) AS refs,
+             regexp_extract_all(t, '''(\d\d\d\d-\d\d-\d\d)''', 1) AS dates
+      FROM q),
+f AS (
+    SELECT query_id, user_name,
+           coalesce((list_contains(refs, 'fact_quarterly_financials')
+                     AND NOT (contains(t, 'publication_date') OR contains(t, 'as_of_date')))
+                 OR (list_contains(refs, 'vault_financials')
+                     AND NOT (contains(t, 'publication_date') OR contains(t, 'valid_from') OR contains(t, 'valid_to')))
+                 OR (list_contains(refs, 'dim_security') AND NOT (contains(t, 'valid_from') OR contains(t, 'valid_to')))
+                 OR (list_contains(refs, 'dim_index_constituents')
+                     AND NOT (contains(t, 'effective_date') OR contains(t, 'exit_date'))), false)
+               AS missing_temporal_filter,
+           coalesce(list_contains(refs, 'fact_daily_prices') AND list_contains(refs, 'fact_quarterly_financials')
+                    AND NOT regexp_matches(t, 'publication_date\s*<=\s*price_date'), false) AS unaligned_join,
+           regexp_matches(t, 'lead\s*\(') AS uses_lead,
+           regexp_matches(t, 'rows\s+between[^\n\r]*following') AS uses_following,
+           coalesce(list_bool_or(list_transform(dates, lambda x: CAST(try_strptime(x, '%Y-%m-%d') AS DATE)
+                                                          > CAST(query_timestamp AS DATE))), false) AS future_date,
+           coalesce(list_bool_or(list_transform(refs, lambda x: NOT list_contains(
+               ['fact_daily_prices', 'fact_quarterly_financials', 'fact_institutional_flows', 'dim_security',
+                'dim_date', 'dim_index_constituents', 'vault_financials', 'mv_precomputed_ratios',
+                'mv_rolling_returns', 'mv_current_index_constituents', 'mv_sector_aggregates',
+                'mv_market_cap_rankings'], x))), false) AS unregistered
+    FROM r)
+SELECT * FROM f
+WHERE missing_temporal_filter OR unaligned_join OR uses_lead OR uses_following OR future_date OR unregistered"""
+
+LATE_PRICE_ROWS_SQL = """
+SELECT security_id, price_date, open, high, low, close, volume, turnover, source, source_file, arrived_at
+FROM price_feed WHERE arrived_at >= TIMESTAMP '2024-07-01 00:00:00' AND price_date <= DATE '2024-06-30'"""
+
+INSERT_MISSING_PRICES_SQL = """
+WITH p AS (SELECT * FROM price_feed WHERE security_id IS NOT NULL AND price_date IS NOT NULL)
+SELECT security_id, price_date, open, high, low, close, volume, source_file, arrived_at
+FROM p b WHERE arrived_at >= TIMESTAMP '2020-01-01 00:00:00'
+  AND NOT EXISTS (SELECT 1 FROM p t WHERE t.arrived_at < TIMESTAMP '2020-01-01 00:00:00'
+                  AND t.security_id = b.security_id AND t.price_date = b.price_date)"""
+
+REPLACE_FACT_RANGE_SQL = """
+WITH base AS (SELECT * FROM price_feed WHERE security_id IS NOT NULL AND price_date IS NOT NULL AND close > 0),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, price_date
+                          ORDER BY arrived_at DESC, close DESC, source_file DESC, volume DESC, open DESC, high DESC,
+                                   low DESC) AS rn FROM base) WHERE rn = 1),
+target AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, price_date
+                          ORDER BY arrived_at DESC, close DESC, source_file DESC, volume DESC, open DESC, high DESC,
+                                   low DESC) AS rt
+                          FROM base WHERE arrived_at < TIMESTAMP '2024-01-01 00:00:00') WHERE rt = 1)
+SELECT security_id, price_date, close, volume FROM target
+WHERE NOT price_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+UNION ALL
+SELECT security_id, price_date, close, volume FROM latest
+WHERE price_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'"""
+
+RETURN_STATISTICS_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT},
+mkt AS (SELECT price_date, avg(price_change_pct) AS market FROM pfact GROUP BY 1),
+r AS (SELECT p.*, ln(close_price / lag(close_price) OVER w) AS log_return,
+             row_number() OVER (PARTITION BY p.security_id ORDER BY p.price_date DESC) AS back, m.market
+      FROM pfact p LEFT JOIN mkt m ON m.price_date = p.price_date
+      WINDOW w AS (PARTITION BY p.security_id ORDER BY p.price_date)),
+s AS (SELECT security_id, count(log_return) AS n_returns,
+             arg_max(close_price, price_date) / arg_min(close_price, price_date) - 1 AS total_return,
+             stddev_samp(log_return) FILTER (WHERE back <= 60) AS volatility_60d,
+             covar_samp(price_change_pct, market) FILTER (WHERE price_change_pct IS NOT NULL AND market IS NOT NULL)
+                 AS cov,
+             var_samp(market) FILTER (WHERE price_change_pct IS NOT NULL AND market IS NOT NULL) AS var
+      FROM r GROUP BY security_id)
+SELECT security_id, n_returns, total_return,
+       CASE WHEN n_returns > 0 THEN power(1 + total_return, 252.0 / n_returns) - 1 END AS annualized_return,
+       volatility_60d, CASE WHEN var > 0 THEN cov / var END AS beta
+FROM s"""
+
+VALUATION_RATIOS_SQL = f"""
+WITH {KNOWN_PRICES}, {STATEMENT_VERSIONS},
+px AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY price_date DESC) AS rp
+                      FROM known WHERE price_date <= DATE '2024-06-28') WHERE rp = 1),
+st AS (SELECT * FROM stmts WHERE publication_date <= DATE '2024-06-28'),
+cur_st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id
+                          ORDER BY reporting_period_end DESC, publication_date DESC, arrived_at DESC, source_file DESC,
+                                   hash_diff DESC) AS rs FROM st) WHERE rs = 1),
+per AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end
+                       ORDER BY publication_date DESC, arrived_at DESC, source_file DESC, hash_diff DESC) AS rq
+                       FROM st) WHERE rq = 1),
+b AS (SELECT p.security_id, p.price_date, s.reporting_period_end, p.close, s.ebitda, s.total_liabilities,
+             s.free_cash_flow, CAST(p.close AS DOUBLE) * s.shares_outstanding AS market_cap,
+             CAST(s.net_income AS DOUBLE) / NULLIF(s.shares_outstanding, 0) AS eps,
+             CAST(s.total_equity AS DOUBLE) / NULLIF(s.shares_outstanding, 0) AS bvps,
+             CAST(y.net_income AS DOUBLE) / NULLIF(y.shares_outstanding, 0) AS eps_1y
+      FROM px p JOIN cur_st s ON p.security_id = s.security_id
+      LEFT JOIN per y ON y.security_id = s.security_id
+                     AND y.reporting_period_end = CAST(s.reporting_period_end - INTERVAL 12 MONTH AS DATE))
+SELECT security_id, price_date, reporting_period_end, close, eps,
+       CASE WHEN eps > 0 THEN CAST(close AS DOUBLE) / eps END AS pe,
+       CASE WHEN bvps > 0 THEN CAST(close AS DOUBLE) / bvps END AS pb, market_cap,
+       CASE WHEN ebitda > 0 THEN (market_cap + CAST(total_liabilities AS DOUBLE)) / CAST(ebitda AS DOUBLE) END
+           AS ev_ebitda,
+       CASE WHEN eps_1y > 0 THEN (eps / eps_1y - 1) * 100 END AS eps_growth_pct, free_cash_flow
+FROM b"""
+
+STATEMENTS.update({
+    "reconcile_adjustments": RECONCILE_ADJUSTMENTS_SQL,
+    "rights_adjustment_factor": RIGHTS_ADJUSTMENT_FACTOR_SQL,
+    "price_series": PRICE_SERIES_SQL,
+    "top_performers": TOP_PERFORMERS_SQL,
+    "latest_revenue": LATEST_REVENUE_SQL,
+    "top_revenue_growth": TOP_REVENUE_GROWTH_SQL,
+    "improving_margins": IMPROVING_MARGINS_SQL,
+    "sector_revenue": SECTOR_REVENUE_SQL,
+    "financial_metric_series": FINANCIAL_METRIC_SERIES_SQL,
+    "canonicalize_metrics": CANONICALIZE_METRICS_SQL,
+    "audit_query_log": AUDIT_QUERY_LOG_SQL,
+    "late_price_rows": LATE_PRICE_ROWS_SQL,
+    "insert_missing_prices": INSERT_MISSING_PRICES_SQL,
+    "replace_fact_range": REPLACE_FACT_RANGE_SQL,
+    "return_statistics": RETURN_STATISTICS_SQL,
+    "valuation_ratios": VALUATION_RATIOS_SQL,
+})
