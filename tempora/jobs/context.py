@@ -44,7 +44,10 @@ class Warehouse:
 
     @cached_property
     def known_prices(self) -> DataFrame:
-        return self.shared(prices.known_prices(self.feeds.price_feed))
+        # Only the traded values travel on; ordering columns are dropped after the pick.
+        known = prices.known_prices(self.feeds.price_feed).select(
+            "security_id", "price_date", "open", "high", "low", "close", "volume")
+        return self.shared(known)
 
     @cached_property
     def factors(self) -> DataFrame:
@@ -69,8 +72,8 @@ class Warehouse:
 
     @cached_property
     def financial_fact(self) -> DataFrame:
-        return fin.fact_quarterly_financials(self.vault_financials, self.feeds.security_master,
-                                             *FINANCIAL_FACT_RANGE)
+        return self.shared(fin.fact_quarterly_financials(self.vault_financials, self.feeds.security_master,
+                                                         *FINANCIAL_FACT_RANGE))
 
     @cached_property
     def ratios(self) -> DataFrame:
