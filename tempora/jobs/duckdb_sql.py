@@ -840,3 +840,198 @@ STATEMENTS.update({
     "return_statistics": RETURN_STATISTICS_SQL,
     "valuation_ratios": VALUATION_RATIOS_SQL,
 })
+
+CURRENT_MEMBERS_OF_EQX100 = f"""
+mem AS (SELECT DISTINCT security_id FROM ({CURRENT_INDEX_CONSTITUENTS_SQL}) WHERE index_name = 'EQX 100')"""
+
+LATEST_YIELD_PRINTS = """
+m AS (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY indicator_date ORDER BY publication_date DESC,
+                                                                            indicator_value DESC) AS rn
+          FROM (SELECT DISTINCT * FROM macro_feed WHERE indicator_name = 'GSEC_10Y_YIELD'))
+      WHERE rn = 1)"""
+
+LATEST_MARGINS = f"""
+fr AS ({FINANCIAL_RATIOS_SQL}),
+q AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end
+                                                  ORDER BY publication_date DESC) AS rq FROM fr) WHERE rq = 1),
+mt AS (SELECT *, lag(ebitda_margin, 4) OVER (PARTITION BY security_id ORDER BY reporting_period_end)
+                    AS ebitda_margin_4q_ago FROM q),
+lm AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY reporting_period_end DESC)
+                      AS rl FROM mt) WHERE rl = 1),
+rr AS ({ROLLING_RETURNS_SQL}),
+lr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY price_date DESC) AS rl2
+                      FROM rr) WHERE rl2 = 1)"""
+
+PRESET_SCREEN_SQL = f"""
+WITH {CURRENT_SECURITIES}, {LATEST_MARGINS}
+SELECT c.security_id, c.sector, lm.roe, lr.return_6m, lm.ebitda_margin, lm.ebitda_margin_4q_ago
+FROM cur c LEFT JOIN lm ON lm.security_id = c.security_id LEFT JOIN lr ON lr.security_id = c.security_id
+WHERE lr.return_6m > 0 AND lm.ebitda_margin > lm.ebitda_margin_4q_ago
+ORDER BY lr.return_6m DESC, c.security_id LIMIT 100"""
+
+MIDCAP_MOMENTUM_SQL = f"""
+WITH {CURRENT_SECURITIES}, {LATEST_MARGINS}
+SELECT c.security_id, c.security_name, lr.return_6m, lm.ebitda_margin, lm.ebitda_margin_4q_ago
+FROM cur c LEFT JOIN lm ON lm.security_id = c.security_id LEFT JOIN lr ON lr.security_id = c.security_id
+WHERE lr.return_6m > 0 AND lm.ebitda_margin > lm.ebitda_margin_4q_ago AND c.market_cap_category = 'MIDCAP'
+ORDER BY lr.return_6m DESC, c.security_id LIMIT 50"""
+
+STOCK_SCREEN_SQL = f"""
+WITH {CURRENT_SECURITIES},
+fr AS ({FINANCIAL_RATIOS_SQL}), g AS ({REVENUE_GROWTH_SQL}), rr AS ({ROLLING_RETURNS_SQL}),
+mc AS ({MARKET_CAP_RANKINGS_SQL}),
+lp AS (SELECT max(reporting_period_end) AS p FROM fr),
+fp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY publication_date DESC) AS rn
+                      FROM fr WHERE reporting_period_end = (SELECT p FROM lp)) WHERE rn = 1),
+gp AS (SELECT * FROM g WHERE reporting_period_end = (SELECT p FROM lp)),
+rp AS (SELECT * FROM rr WHERE price_date = (SELECT max(price_date) FROM rr))
+SELECT c.security_id, c.security_name, c.sector, mc.market_cap, fp.roe, gp.revenue_growth_pct, rp.return_6m
+FROM cur c LEFT JOIN mc ON mc.security_id = c.security_id LEFT JOIN fp ON fp.security_id = c.security_id
+     LEFT JOIN gp ON gp.security_id = c.security_id LEFT JOIN rp ON rp.security_id = c.security_id
+WHERE fp.roe >= 2 AND rp.return_6m >= 0 AND c.sector IN ('Financials', 'Information Technology', 'Industrials')
+ORDER BY rp.return_6m DESC NULLS LAST, c.security_id LIMIT 100"""
+
+SECTOR_PERFORMANCE_WHEN_SQL = f"""
+WITH pf AS ({LOAD_FACT_DAILY_PRICES_SQL}), {CURRENT_SECURITIES}, {LATEST_YIELD_PRINTS}
+SELECT c.sector, avg(p.price_change_pct) AS avg_change_pct, quantile_cont(p.price_change_pct, 0.5) AS median_change_pct,
+       count(*) FILTER (WHERE p.price_change_pct > 0) AS positive_days, count(*) AS total_rows
+FROM pf p JOIN cur c ON c.security_id = p.security_id
+WHERE p.price_date BETWEEN CAST(DATE '2024-12-31' - INTERVAL 1825 DAY AS DATE) AND DATE '2024-12-31'
+  AND p.price_change_pct IS NOT NULL
+  AND p.price_date IN (SELECT indicator_date FROM m WHERE indicator_value > 7.5)
+GROUP BY c.sector"""
+
+SECTOR_VS_INDICATOR_SQL = f"""
+WITH pf AS ({LOAD_FACT_DAILY_PRICES_SQL}), {CURRENT_SECURITIES}, {LATEST_YIELD_PRINTS}
+SELECT month(p.price_date) AS month, avg(CAST(m.indicator_value AS DOUBLE)) AS avg_indicator,
+       avg(p.price_change_pct) AS avg_change_pct
+FROM pf p JOIN cur c ON c.security_id = p.security_id JOIN m ON m.indicator_date = p.price_date
+WHERE c.sector = 'Financials' AND p.price_date >= DATE '2020-01-01'
+GROUP BY 1"""
+
+EQUITY_RISK_PREMIUM_SQL = f"""
+WITH pf AS ({LOAD_FACT_DAILY_PRICES_SQL}), {STATEMENT_VERSIONS}, {CURRENT_SECURITIES}, {FIN_FACT},
+{LATEST_YIELD_PRINTS},
+pe AS (SELECT s.reporting_period_end,
+              avg(CASE WHEN CAST(s.net_income AS DOUBLE) / NULLIF(s.shares_outstanding, 0) <> 0
+                       THEN p.close_price / (CAST(s.net_income AS DOUBLE) / NULLIF(s.shares_outstanding, 0)) END)
+                  AS avg_pe
+       FROM ffact s JOIN pf p ON p.security_id = s.security_id AND p.price_date = s.reporting_period_end
+       WHERE s.reporting_period_end >= DATE '2020-01-01' GROUP BY 1)
+SELECT pe.reporting_period_end, m.indicator_value AS bond_yield_10y, pe.avg_pe,
+       CASE WHEN pe.avg_pe <> 0 THEN 100 / pe.avg_pe - CAST(m.indicator_value AS DOUBLE) END AS equity_risk_premium
+FROM pe JOIN m ON m.indicator_date = pe.reporting_period_end"""
+
+RATE_VS_INDEX_RETURN_SQL = f"""
+WITH pf AS ({LOAD_FACT_DAILY_PRICES_SQL}), {CURRENT_MEMBERS_OF_EQX100}, {LATEST_YIELD_PRINTS},
+lv AS (SELECT price_date, avg(close_price) AS level FROM pf WHERE security_id IN (SELECT security_id FROM mem)
+       GROUP BY 1),
+lr AS (SELECT *, (level / lag(level, 21) OVER (ORDER BY price_date) - 1) * 100 AS index_return_21d FROM lv)
+SELECT m.indicator_date, m.indicator_value, lr.level AS index_level, lr.index_return_21d
+FROM m JOIN lr ON lr.price_date = m.indicator_date WHERE m.indicator_date >= DATE '2020-01-01'"""
+
+FII_FLOW_DURING_DRAWDOWNS_SQL = f"""
+WITH pf AS ({LOAD_FACT_DAILY_PRICES_SQL}), {CURRENT_MEMBERS_OF_EQX100},
+flows AS ({LOAD_FACT_INSTITUTIONAL_FLOWS_SQL}),
+lv AS (SELECT price_date, avg(close_price) AS level FROM pf
+       WHERE security_id IN (SELECT security_id FROM mem)
+         AND price_date BETWEEN CAST(DATE '2024-12-31' - INTERVAL 1825 DAY AS DATE) AND DATE '2024-12-31'
+       GROUP BY 1),
+dd AS (SELECT price_date, (level - max(level) OVER w) / max(level) OVER w * 100 AS drawdown_pct FROM lv
+       WINDOW w AS (ORDER BY price_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT CAST(date_trunc('month', d.price_date) AS DATE) AS month_start, min(d.price_date) AS first_day,
+       max(d.price_date) AS last_day, min(d.drawdown_pct) AS worst_drawdown_pct, sum(f.net_fii_flow) AS total_net_fii,
+       avg(CAST(f.net_fii_flow AS DOUBLE)) AS avg_net_fii
+FROM dd d JOIN flows f ON f.flow_date = d.price_date WHERE d.drawdown_pct <= -10 GROUP BY 1"""
+
+TRADING_DAYS = """
+days AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2000-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)),
+usable AS (SELECT DISTINCT price_date FROM price_feed
+           WHERE price_date >= DATE '2000-01-01' AND price_date <= CAST(arrived_at AS DATE)),
+tdays AS (SELECT d FROM days
+          WHERE dayofweek(d) NOT IN (0, 6)
+            AND NOT ((month(d) = 1 AND day(d) = 26) OR (month(d) = 8 AND day(d) = 15) OR (month(d) = 10 AND day(d) = 2))
+            AND NOT (d BETWEEN (SELECT min(price_date) FROM usable) AND (SELECT max(price_date) FROM usable)
+                     AND d NOT IN (SELECT price_date FROM usable)))"""
+
+ALIGN_MACRO_TO_TRADING_DAYS_SQL = f"""
+WITH {TRADING_DAYS},
+prints AS (SELECT DISTINCT * FROM macro_feed WHERE indicator_value IS NOT NULL),
+names AS (SELECT DISTINCT indicator_name FROM prints),
+grid AS (SELECT n.indicator_name, t.d FROM names n, tdays t WHERE t.d BETWEEN DATE '2008-01-01' AND DATE '2024-12-31'),
+picked AS (
+    SELECT g.indicator_name, g.d AS trading_date, p.indicator_date, p.publication_date, p.indicator_value,
+           row_number() OVER (PARTITION BY g.indicator_name, g.d
+                              ORDER BY p.indicator_date DESC, p.publication_date DESC, p.indicator_value DESC) AS rn
+    FROM grid g JOIN prints p ON p.indicator_name = g.indicator_name AND p.publication_date <= g.d)
+SELECT indicator_name, trading_date, indicator_date AS value_date, publication_date, indicator_value
+FROM picked WHERE rn = 1"""
+
+QUALITY_RULE_SUMMARY_SQL = f"""
+WITH base AS (
+    SELECT count(*) AS n,
+           (count(*) FILTER (WHERE security_id IS NULL) > 0)::INT + (count(*) FILTER (WHERE price_date IS NULL) > 0)::INT
+         + (count(*) FILTER (WHERE close IS NULL) > 0)::INT AS null_cols,
+           (count(*) FILTER (WHERE open <= 0) > 0)::INT + (count(*) FILTER (WHERE high <= 0) > 0)::INT
+         + (count(*) FILTER (WHERE low <= 0) > 0)::INT + (count(*) FILTER (WHERE close <= 0) > 0)::INT AS nonpos_cols
+    FROM price_feed),
+counts AS (
+    SELECT 'required_columns' AS rule_name, 0 AS failed_count, 7 AS total_count, 'FAIL' AS bad
+    UNION ALL SELECT 'null_check', null_cols, 3, 'FAIL' FROM base
+    UNION ALL SELECT 'positive_values', nonpos_cols, 4, 'FAIL' FROM base
+    UNION ALL SELECT 'referential_integrity', (SELECT coalesce(sum(row_count), 0) FROM ({UNKNOWN_SECURITY_ROWS_SQL})),
+                     (SELECT n FROM base), 'FAIL'
+    UNION ALL SELECT 'price_change', (SELECT count(*) FROM ({PRICE_CHANGE_BREACHES_SQL})), (SELECT n FROM base), 'FAIL'
+    UNION ALL SELECT 'date_gap', (SELECT count(*) FROM ({TRADING_DATE_GAPS_SQL})), (SELECT n FROM base), 'WARNING'
+    UNION ALL SELECT 'duplicate_check', (SELECT coalesce(sum(row_count), 0) FROM ({DUPLICATE_PRICE_KEYS_SQL})),
+                     (SELECT n FROM base), 'FAIL'),
+st AS (SELECT rule_name, CASE WHEN failed_count = 0 THEN 'PASS' ELSE bad END AS status,
+              CAST(failed_count AS BIGINT) AS failed_count, CAST(total_count AS BIGINT) AS total_count FROM counts)
+SELECT *, round((SELECT count(*) FILTER (WHERE status = 'PASS') FROM st) * 100.0 / 7, 2) AS pass_rate,
+       round((SELECT count(*) FILTER (WHERE status = 'PASS') FROM st) * 100.0 / 7, 2) < 95
+       OR (SELECT count(*) FILTER (WHERE status = 'FAIL') FROM st) > 0 AS is_critical
+FROM st"""
+
+
+def _members_as_of(as_of: str) -> str:
+    return INDEX_CONSTITUENTS_AS_OF_SQL.replace("2020-06-30", as_of)
+
+
+def _revenue_cagr(as_of: str) -> str:
+    return REVENUE_CAGR_SQL.replace("2022-06-30", as_of)
+
+
+INDEX_CAGR_RANKING_SQL = f"""
+WITH mem AS (SELECT DISTINCT index_name, security_id, security_name FROM ({_members_as_of('2020-06-30')})),
+cg AS ({_revenue_cagr('2020-06-30')}),
+ranked AS (SELECT m.index_name, m.security_id, m.security_name, cg.cagr_pct,
+                  row_number() OVER (PARTITION BY m.index_name ORDER BY cg.cagr_pct DESC, m.security_id) AS rank
+           FROM mem m JOIN cg ON cg.security_id = m.security_id WHERE cg.cagr_pct IS NOT NULL)
+SELECT index_name, CAST(rank AS INTEGER) AS rank, security_id, security_name, cagr_pct FROM ranked WHERE rank <= 20"""
+
+BEST_INDEX_MEMBERS_6M_RETURN_SQL = f"""
+WITH mem AS (SELECT DISTINCT index_name, security_id FROM ({_members_as_of('2020-06-30')})),
+rr AS ({ROLLING_RETURNS_SQL}),
+lr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY price_date DESC) AS rn
+                      FROM rr WHERE price_date <= DATE '2020-06-30') WHERE rn = 1),
+ranked AS (SELECT m.index_name, m.security_id, lr.price_date, lr.close_price, lr.return_6m,
+                  row_number() OVER (PARTITION BY m.index_name ORDER BY lr.return_6m DESC, m.security_id) AS rank
+           FROM mem m JOIN lr ON lr.security_id = m.security_id WHERE lr.return_6m IS NOT NULL)
+SELECT index_name, CAST(rank AS INTEGER) AS rank, security_id, price_date, close_price, return_6m
+FROM ranked WHERE rank <= 10"""
+
+STATEMENTS.update({
+    "preset_screen": PRESET_SCREEN_SQL,
+    "midcap_momentum": MIDCAP_MOMENTUM_SQL,
+    "stock_screen": STOCK_SCREEN_SQL,
+    "sector_performance_when": SECTOR_PERFORMANCE_WHEN_SQL,
+    "sector_vs_indicator": SECTOR_VS_INDICATOR_SQL,
+    "equity_risk_premium": EQUITY_RISK_PREMIUM_SQL,
+    "rate_vs_index_return": RATE_VS_INDEX_RETURN_SQL,
+    "fii_flow_during_drawdowns": FII_FLOW_DURING_DRAWDOWNS_SQL,
+    "align_macro_to_trading_days": ALIGN_MACRO_TO_TRADING_DAYS_SQL,
+    "quality_rule_summary": QUALITY_RULE_SUMMARY_SQL,
+    "index_cagr_ranking": INDEX_CAGR_RANKING_SQL,
+    "best_index_members_6m_return": BEST_INDEX_MEMBERS_6M_RETURN_SQL,
+})
