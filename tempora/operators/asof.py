@@ -59,7 +59,9 @@ def asof_steps(right: DataFrame, by: Sequence[str], right_time: str,
 def bucket_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replicate each step into every year bucket it covers; step keys become ``_r_<key>``."""
     first = _clamp_year(F.col("_start"))
-    last = F.coalesce(_clamp_year(F.date_sub(F.col("_end").cast("date"), 1)), F.lit(HORIZON_YEAR))
+    # An open step (no end) reaches the horizon bucket; greatest/least skip NULLs, so test it first.
+    last = F.when(F.col("_end").isNull(), F.lit(HORIZON_YEAR)).otherwise(
+        _clamp_year(F.date_sub(F.col("_end").cast("date"), 1)))
     bucketed = steps.withColumn("_bucket", F.explode(F.sequence(first, F.greatest(first, last))))
     return bucketed.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_bucket", "_start", "_end", "_b")
 

@@ -21,8 +21,8 @@ def _job(name):
     raise LookupError(name)
 
 
-# The scale the queries are checked at, and a small copy with NULLs, repeated rows and repeated keys.
-DATASETS = ["sf0.01", "odd"]
+# Two scales, and a small copy with NULLs, repeated rows and repeated keys.
+DATASETS = ["sf0.01", "odd", "sf0.1"]
 
 
 @pytest.fixture(scope="module", params=DATASETS)

@@ -65,3 +65,14 @@ def test_asof_join_never_sees_later_publications(spark):
               statements_known_at_prices(known, base.unionByName(later), payload).collect()}
     assert first == {d("2023-04-14"): None, d("2023-04-30"): Decimal("1000.00"), d("2023-08-31"): Decimal("950.00")}
     assert second == first
+
+
+def test_asof_reaches_rows_years_after_the_last_publication(spark):
+    price_rows = feed(spark, "price_feed", [
+        {"security_id": "S", "price_date": d(day), "close": Decimal("10"), "source_file": "p", "arrived_at": ts("2024-01-01")}
+        for day in ("2023-08-31", "2026-03-02", "2040-01-02")])
+    known = known_prices(price_rows).select("security_id", "price_date", "close")
+    got = {r["price_date"]: r["revenue"] for r in
+           statements_known_at_prices(known, _restated(spark), ["revenue"]).collect()}
+    assert got == {d("2023-08-31"): Decimal("950.00"), d("2026-03-02"): Decimal("950.00"),
+                   d("2040-01-02"): Decimal("950.00")}
