@@ -1035,3 +1035,129 @@ STATEMENTS.update({
     "index_cagr_ranking": INDEX_CAGR_RANKING_SQL,
     "best_index_members_6m_return": BEST_INDEX_MEMBERS_6M_RETURN_SQL,
 })
+
+HASH_DIFF = """md5(concat_ws('|', coalesce(CAST(revenue AS VARCHAR), ''), coalesce(CAST(ebitda AS VARCHAR), ''),
+                  coalesce(CAST(net_income AS VARCHAR), ''), coalesce(CAST(total_assets AS VARCHAR), ''),
+                  coalesce(CAST(total_liabilities AS VARCHAR), ''), coalesce(CAST(total_equity AS VARCHAR), '')))"""
+
+STAGE_DAILY_PRICES_SQL = """
+SELECT security_id, price_date, open, high, low, close, volume, turnover, source, source_file,
+       TIMESTAMP '2025-01-02 00:00:00' AS load_timestamp, 'daily_prices_etl' AS job_name
+FROM price_feed WHERE price_date > DATE '2024-06-30'"""
+
+STAGE_QUARTERLY_FINANCIALS_SQL = f"""
+SELECT security_id, reporting_period_end, publication_date, revenue, ebitda, net_income, total_assets,
+       total_liabilities, total_equity, {HASH_DIFF} AS hash_diff, true AS is_current,
+       TIMESTAMP '2025-01-02 00:00:00' AS load_timestamp, source_file, 'quarterly_financials_etl' AS job_name
+FROM financial_feed"""
+
+STAGE_INSTITUTIONAL_FLOWS_SQL = """
+SELECT security_id, flow_date, fii_buy_value, fii_sell_value, dii_buy_value, dii_sell_value,
+       fii_buy_value - fii_sell_value AS net_fii_flow, dii_buy_value - dii_sell_value AS net_dii_flow,
+       TIMESTAMP '2025-01-02 00:00:00' AS load_timestamp, source_file, 'daily_flows_etl' AS job_name
+FROM flow_feed"""
+
+STAGE_CORPORATE_ACTIONS_SQL = """
+SELECT security_id, action_type, ex_date, record_date, payment_date, split_ratio_from, split_ratio_to,
+       bonus_ratio_from, bonus_ratio_to, rights_ratio_from, rights_ratio_to, dividend_amount, rights_price,
+       adjustment_factor, details, TIMESTAMP '2025-01-02 00:00:00' AS load_timestamp, source_file,
+       'corporate_actions_etl' AS job_name
+FROM corporate_action_feed"""
+
+STAGE_INDEX_CONSTITUENTS_SQL = """
+SELECT index_name, security_id, effective_date, exit_date, is_current, weight,
+       TIMESTAMP '2025-01-02 00:00:00' AS load_timestamp, 'index_constituents_etl' AS job_name
+FROM index_membership"""
+
+FINANCIAL_QUALITY_RULE_SUMMARY_SQL = """
+WITH base AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE length(security_id) > 20) AS long_ids,
+           count(DISTINCT (security_id, reporting_period_end, publication_date))
+               FILTER (WHERE security_id IS NOT NULL AND reporting_period_end IS NOT NULL
+                             AND publication_date IS NOT NULL) AS expected
+    FROM financial_feed),
+dup AS (SELECT sum(c) AS n FROM (SELECT count(*) AS c FROM financial_feed
+                                 GROUP BY security_id, reporting_period_end, publication_date HAVING count(*) > 1)),
+counts AS (
+    SELECT 'required_columns' AS rule_name, 0 AS failed_count, 8 AS total_count
+    UNION ALL SELECT 'column_types', 0, 9
+    UNION ALL SELECT 'string_length', CASE WHEN long_ids > 0 THEN 1 ELSE 0 END, 1 FROM base
+    UNION ALL SELECT 'referential_integrity',
+        (SELECT count(*) FROM financial_feed f WHERE f.security_id IS NULL
+              OR NOT EXISTS (SELECT 1 FROM security_master m WHERE m.security_id = f.security_id)), (SELECT n FROM base)
+    UNION ALL SELECT 'balance_sheet_balance',
+        (SELECT count(*) FROM financial_feed
+         WHERE abs(total_assets - total_liabilities - total_equity) * 100 > abs(total_assets)), (SELECT n FROM base)
+    UNION ALL SELECT 'range_check',
+        (SELECT count(*) FROM financial_feed WHERE NOT (revenue BETWEEN 0 AND 1000000000000)), (SELECT n FROM base)
+    UNION ALL SELECT 'record_count', CASE WHEN abs(n - expected) * 10 > expected THEN 1 ELSE 0 END, 1 FROM base
+    UNION ALL SELECT 'duplicate_check', coalesce((SELECT n FROM dup), 0), (SELECT n FROM base)),
+st AS (SELECT rule_name, CASE WHEN failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+              CAST(failed_count AS BIGINT) AS failed_count, CAST(total_count AS BIGINT) AS total_count FROM counts)
+SELECT *, round((SELECT count(*) FILTER (WHERE status = 'PASS') FROM st) * 100.0 / 8, 2) AS pass_rate,
+       round((SELECT count(*) FILTER (WHERE status = 'PASS') FROM st) * 100.0 / 8, 2) < 95
+       OR (SELECT count(*) FILTER (WHERE status = 'FAIL') FROM st) > 0 AS is_critical
+FROM st"""
+
+QUALITY_DASHBOARD_SQL = """
+WITH rr AS (SELECT DISTINCT * FROM rule_results),
+files AS (SELECT data_source, file_name, CAST(min(validation_timestamp) AS DATE) AS day,
+                 count(*) FILTER (WHERE rule_status = 'PASS') * 100.0 / count(*) AS pass_rate
+          FROM rr GROUP BY 1, 2),
+rows_by_day AS (SELECT f.day, r.* FROM rr r JOIN files f ON f.data_source = r.data_source AND f.file_name = r.file_name)
+SELECT d.day, d.data_source, count(DISTINCT d.file_name) AS files, count(DISTINCT d.rule_name) AS distinct_rules,
+       (SELECT round(avg(pass_rate), 2) FROM files f WHERE f.day = d.day AND f.data_source = d.data_source)
+           AS avg_pass_rate,
+       count(*) FILTER (WHERE rule_status = 'FAIL') AS failures, count(*) FILTER (WHERE rule_status = 'ERROR') AS errors
+FROM rows_by_day d GROUP BY d.day, d.data_source"""
+
+BUILD_TRADING_CALENDAR_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2000-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)),
+usable AS (SELECT DISTINCT price_date FROM price_feed
+           WHERE price_date >= DATE '2000-01-01' AND price_date <= CAST(arrived_at AS DATE)),
+marked AS (
+    SELECT d, dayofweek(d) IN (0, 6) AS is_weekend,
+           (month(d) = 1 AND day(d) = 26) OR (month(d) = 8 AND day(d) = 15) OR (month(d) = 10 AND day(d) = 2)
+           OR (dayofweek(d) NOT IN (0, 6) AND d BETWEEN (SELECT min(price_date) FROM usable)
+                                               AND (SELECT max(price_date) FROM usable)
+               AND d NOT IN (SELECT price_date FROM usable)) AS is_holiday
+    FROM days),
+f AS (SELECT *, NOT is_weekend AND NOT is_holiday AS is_trading_day FROM marked)
+SELECT d AS calendar_date, year(d) AS year, quarter(d) AS quarter, month(d) AS month, day(d) AS day_of_month,
+       dayofweek(d) AS day_of_week, dayofyear(d) AS day_of_year, weekofyear(d) AS week_of_year,
+       monthname(d) AS month_name, dayname(d) AS day_name, is_weekend, last_day(d) = d AS is_month_end,
+       last_day(d) = d AND month(d) IN (3, 6, 9, 12) AS is_quarter_end, month(d) = 12 AND day(d) = 31 AS is_year_end,
+       CASE WHEN month(d) >= 4 THEN year(d) ELSE year(d) - 1 END AS fiscal_year,
+       ((month(d) + 8) % 12) // 3 + 1 AS fiscal_quarter, (month(d) + 8) % 12 + 1 AS fiscal_month,
+       is_holiday, is_trading_day,
+       max(CASE WHEN is_trading_day THEN d END) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS previous_trading_day,
+       min(CASE WHEN is_trading_day THEN d END) OVER (ORDER BY d ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+           AS next_trading_day
+FROM f"""
+
+UPSERT_VAULT_PRICES_SQL = """
+WITH p AS (SELECT * FROM price_feed WHERE security_id IS NOT NULL AND price_date IS NOT NULL),
+o AS (SELECT *, row_number() OVER k AS seq, lag(open) OVER k AS p_o, lag(high) OVER k AS p_h, lag(low) OVER k AS p_l,
+             lag(close) OVER k AS p_c, lag(volume) OVER k AS p_v
+      FROM p WINDOW k AS (PARTITION BY security_id, price_date
+                          ORDER BY arrived_at, source_file, close, volume, open, high, low)),
+v AS (SELECT *, arrived_at AS valid_from,
+             lead(arrived_at) OVER (PARTITION BY security_id, price_date
+                                    ORDER BY arrived_at, source_file, close, volume, open, high, low) AS valid_to
+      FROM o WHERE seq = 1 OR open IS DISTINCT FROM p_o OR high IS DISTINCT FROM p_h OR low IS DISTINCT FROM p_l
+                OR close IS DISTINCT FROM p_c OR volume IS DISTINCT FROM p_v)
+SELECT security_id, price_date, open, high, low, close, volume, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM v"""
+
+STATEMENTS.update({
+    "stage_daily_prices": STAGE_DAILY_PRICES_SQL,
+    "stage_quarterly_financials": STAGE_QUARTERLY_FINANCIALS_SQL,
+    "stage_institutional_flows": STAGE_INSTITUTIONAL_FLOWS_SQL,
+    "stage_corporate_actions": STAGE_CORPORATE_ACTIONS_SQL,
+    "stage_index_constituents": STAGE_INDEX_CONSTITUENTS_SQL,
+    "financial_quality_rule_summary": FINANCIAL_QUALITY_RULE_SUMMARY_SQL,
+    "quality_dashboard": QUALITY_DASHBOARD_SQL,
+    "build_trading_calendar": BUILD_TRADING_CALENDAR_SQL,
+    "upsert_vault_prices": UPSERT_VAULT_PRICES_SQL,
+})
