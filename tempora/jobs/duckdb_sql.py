@@ -1161,3 +1161,92 @@ STATEMENTS.update({
     "build_trading_calendar": BUILD_TRADING_CALENDAR_SQL,
     "upsert_vault_prices": UPSERT_VAULT_PRICES_SQL,
 })
+
+VALIDATE_FINANCIAL_FILES_SQL = """
+WITH f AS (SELECT * FROM financial_feed),
+dups AS (SELECT DISTINCT source_file FROM f GROUP BY source_file, security_id, reporting_period_end, publication_date
+         HAVING count(*) > 1),
+c AS (
+    SELECT source_file, count(*) AS row_count,
+           (bool_or(security_id IS NULL))::INT + (bool_or(reporting_period_end IS NULL))::INT
+         + (bool_or(publication_date IS NULL))::INT
+         + coalesce(bool_or(reporting_period_end > DATE '2024-12-31'), false)::INT
+         + coalesce(bool_or(reporting_period_end < DATE '1990-01-01'), false)::INT
+         + coalesce(bool_or(publication_date < reporting_period_end), false)::INT AS error_count,
+           coalesce(bool_or(abs(total_assets - total_liabilities - total_equity) > 0.01 * abs(total_assets)), false)::INT
+         + coalesce(bool_or(abs(revenue) > 1000000000000), false)::INT
+         + coalesce(bool_or(abs(ebitda) > 1000000000000), false)::INT
+         + coalesce(bool_or(abs(net_income) > 1000000000000), false)::INT
+         + coalesce(bool_or(abs(total_assets) > 1000000000000), false)::INT
+         + coalesce(bool_or(abs(total_equity) > 1000000000000), false)::INT
+         + coalesce(bool_or(total_assets < 0), false)::INT + coalesce(bool_or(total_equity < 0), false)::INT
+           AS warnings
+    FROM f GROUP BY source_file)
+SELECT c.source_file, c.row_count, CAST(error_count AS BIGINT) AS error_count,
+       CAST(warnings + (d.source_file IS NOT NULL)::INT AS BIGINT) AS warning_count, error_count = 0 AS is_valid
+FROM c LEFT JOIN dups d ON d.source_file = c.source_file"""
+
+QUARANTINE_FAILED_ROWS_SQL = f"""
+SELECT 'prices' AS data_source, 'referential_integrity' AS rule_name, security_id, price_date, close, source_file
+FROM price_feed p
+WHERE security_id IS NULL OR NOT EXISTS (SELECT 1 FROM security_master m WHERE m.security_id = p.security_id)
+UNION ALL
+SELECT 'prices', 'price_change', security_id, price_date, close, source_file FROM (
+    SELECT security_id, price_date, close, source_file,
+           last_value(close IGNORE NULLS) OVER (PARTITION BY security_id ORDER BY price_date, arrived_at, close
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_close
+    FROM price_feed
+    WHERE security_id IS NOT NULL
+      AND security_id NOT IN (SELECT security_id FROM corporate_action_feed WHERE security_id IS NOT NULL))
+WHERE close IS NOT NULL AND prior_close IS NOT NULL AND abs(close - prior_close) * 100 > 50 * abs(prior_close)
+UNION ALL
+SELECT 'prices', 'duplicate_check', security_id, price_date, close, source_file FROM (
+    SELECT *, count(*) OVER (PARTITION BY security_id, price_date) AS n FROM price_feed) WHERE n > 1"""
+
+TABLE_PROFILE_SQL = """
+SELECT 'security_master' AS table_name, count(*) AS row_count, 15 AS column_count FROM security_master
+UNION ALL SELECT 'security_changes', count(*), 8 FROM security_changes
+UNION ALL SELECT 'price_feed', count(*), 11 FROM price_feed
+UNION ALL SELECT 'corporate_action_feed', count(*), 17 FROM corporate_action_feed
+UNION ALL SELECT 'financial_feed', count(*), 26 FROM financial_feed
+UNION ALL SELECT 'financial_metrics_long', count(*), 6 FROM financial_metrics_long
+UNION ALL SELECT 'flow_feed', count(*), 8 FROM flow_feed
+UNION ALL SELECT 'index_membership', count(*), 6 FROM index_membership
+UNION ALL SELECT 'macro_feed', count(*), 7 FROM macro_feed
+UNION ALL SELECT 'query_log', count(*), 11 FROM query_log
+UNION ALL SELECT 'etl_runs', count(*), 15 FROM etl_runs
+UNION ALL SELECT 'rule_results', count(*), 8 FROM rule_results"""
+
+COMPACT_PRICE_TABLE_SQL = """
+SELECT security_id, price_date, open, high, low, close, volume, turnover, source, source_file, arrived_at
+FROM price_feed"""
+
+MARKET_CAP_CATEGORY_SQL = f"""
+WITH {KNOWN_PRICES}, {STATEMENT_VERSIONS},
+u AS ({LISTED_UNIVERSE_AS_OF_SQL.replace("2020-06-30", "2024-06-28")}),
+px AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY price_date DESC) AS rp
+                      FROM known WHERE price_date <= DATE '2024-06-28') WHERE rp = 1),
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id
+                      ORDER BY reporting_period_end DESC, publication_date DESC, arrived_at DESC, source_file DESC,
+                               hash_diff DESC) AS rs
+                      FROM stmts WHERE publication_date <= DATE '2024-06-28') WHERE rs = 1),
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY valid_from DESC, security_key DESC)
+                     AS rv FROM security_master
+                     WHERE valid_from <= DATE '2024-06-28' AND (valid_to IS NULL OR DATE '2024-06-28' < valid_to))
+      WHERE rv = 1),
+caps AS (SELECT u.security_id, CAST(px.close AS DOUBLE) * st.shares_outstanding AS market_cap
+         FROM u JOIN px ON px.security_id = u.security_id JOIN st ON st.security_id = u.security_id
+         WHERE st.shares_outstanding IS NOT NULL),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY market_cap DESC, security_id) AS INTEGER) AS rank FROM caps)
+SELECT r.security_id, r.market_cap, r.rank,
+       CASE WHEN r.rank <= 100 THEN 'LARGECAP' WHEN r.rank <= 250 THEN 'MIDCAP' ELSE 'SMALLCAP' END AS category,
+       v.market_cap_category AS stored_category
+FROM ranked r LEFT JOIN v ON v.security_id = r.security_id"""
+
+STATEMENTS.update({
+    "validate_financial_files": VALIDATE_FINANCIAL_FILES_SQL,
+    "quarantine_failed_rows": QUARANTINE_FAILED_ROWS_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+    "compact_price_table": COMPACT_PRICE_TABLE_SQL,
+    "market_cap_category": MARKET_CAP_CATEGORY_SQL,
+})
