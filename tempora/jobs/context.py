@@ -25,11 +25,19 @@ FINANCIAL_FACT_RANGE = ("2007-01-01", "2024-12-31")
 FLOW_FACT_RANGE = ("2012-01-01", "2024-12-31")
 
 
+# Frames persisted by the most recent warehouse; a new warehouse (the next job) releases them, so a
+# long-lived session holds the cached inputs of one job at a time.
+_LAST_PERSISTED: list[DataFrame] = []
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
-        self._persisted: list[DataFrame] = []
+        for df in _LAST_PERSISTED:
+            df.unpersist()
+        _LAST_PERSISTED.clear()
+        self._persisted = _LAST_PERSISTED
 
     # Prices -----------------------------------------------------------------------
     def shared(self, df: DataFrame) -> DataFrame:
