@@ -1250,3 +1250,22 @@ STATEMENTS.update({
     "compact_price_table": COMPACT_PRICE_TABLE_SQL,
     "market_cap_category": MARKET_CAP_CATEGORY_SQL,
 })
+
+RESTATEMENT_DRIFT_SQL = f"""
+WITH {STATEMENT_VERSIONS},
+pub AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end, publication_date
+                       ORDER BY arrived_at DESC, source_file DESC, hash_diff DESC) AS rn FROM stmts) WHERE rn = 1),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end
+                          ORDER BY publication_date) AS r1 FROM pub) WHERE r1 = 1),
+lasts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end
+                         ORDER BY publication_date DESC) AS r2 FROM pub) WHERE r2 = 1),
+n AS (SELECT security_id, reporting_period_end, count(*) AS publications FROM pub GROUP BY ALL HAVING count(*) > 1)
+SELECT n.security_id, n.reporting_period_end, n.publications, f.publication_date AS first_publication,
+       l.publication_date AS latest_publication, f.revenue AS first_revenue, l.revenue AS latest_revenue,
+       CASE WHEN f.revenue > 0 THEN (CAST(l.revenue AS DOUBLE) / CAST(f.revenue AS DOUBLE) - 1) * 100 END
+           AS revenue_drift_pct,
+       CASE WHEN f.net_income > 0 THEN (CAST(l.net_income AS DOUBLE) / CAST(f.net_income AS DOUBLE) - 1) * 100 END
+           AS net_income_drift_pct
+FROM n JOIN firsts f USING (security_id, reporting_period_end) JOIN lasts l USING (security_id, reporting_period_end)"""
+
+STATEMENTS.update({"restatement_drift": RESTATEMENT_DRIFT_SQL})

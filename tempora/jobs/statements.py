@@ -275,3 +275,26 @@ def unpivot_financial_metrics(wide: DataFrame) -> DataFrame:
     """The long form of a widened statement table (NULL measures omitted), for round trips."""
     long = wide.unpivot(fin.STATEMENT_KEY, TRACKED_FINANCIALS, "metric_name", "metric_value")
     return long.filter(F.col("metric_value").isNotNull())
+
+
+def restatement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far restatements moved each restated quarter's figures.
+
+    Per (security, quarter) published more than once: revenue and net income
+    of the first and the latest publication (last delivery of each) and the
+    change in percent, NULL unless the first figure is positive.  One
+    aggregate per quarter after the pick of each publication's last delivery.
+    """
+    rows = fin.keyed_statements(Feeds(spark, data_dir).financial_feed)
+    per_pub = first_per_key(rows, fin.STATEMENT_KEY, [F.desc("arrived_at"), F.desc("source_file"), F.desc("hash_diff")])
+    return spark.sql("""
+        SELECT security_id, reporting_period_end, count(*) AS publications,
+               min(publication_date) AS first_publication, max(publication_date) AS latest_publication,
+               min_by(revenue, publication_date) AS first_revenue, max_by(revenue, publication_date) AS latest_revenue,
+               CASE WHEN min_by(revenue, publication_date) > 0
+                    THEN (CAST(max_by(revenue, publication_date) AS DOUBLE)
+                          / CAST(min_by(revenue, publication_date) AS DOUBLE) - 1) * 100 END AS revenue_drift_pct,
+               CASE WHEN min_by(net_income, publication_date) > 0
+                    THEN (CAST(max_by(net_income, publication_date) AS DOUBLE)
+                          / CAST(min_by(net_income, publication_date) AS DOUBLE) - 1) * 100 END AS net_income_drift_pct
+        FROM {p} GROUP BY security_id, reporting_period_end HAVING count(*) > 1""", p=per_pub)
