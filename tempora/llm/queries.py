@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import byte_bpe, language_spans, quality_rules, set_join, shard_tree, source_mixing, token_counts
+from tempora.llm import byte_bpe, language_spans, page_text, quality_rules, set_join, shard_tree, source_mixing, token_counts
 from tempora.llm.tables import numbered_within
 
 SHARDS = 40
@@ -51,6 +51,13 @@ def documents_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(docs, token_counts.load_pieces()).select("doc_id", "n_tokens")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return (page_text.main_text(pages, page_text.trained())
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
 def documents_judged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules per document."""
     return (quality_rules.judge_quality(_table(spark, data_dir, "documents").select("doc_id", "text"))
