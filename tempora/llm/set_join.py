@@ -10,9 +10,9 @@ A size-aware heavy-light join over the distinct n-gram sets:
 
 The boundary between light and heavy is where posting becomes cheaper.
 Candidates are checked exactly.  Within a list, sets are first compared with
-its smallest and largest member; only sets that are not connected by then are
-compared with each other, so a group of many near copies costs few comparisons
-and no link between groups is lost.
+its smallest and largest member.  Only sets that are not connected by then are
+compared with each other, in blocks and by sketches that never miss a similar
+pair, so many near copies make few candidates and no link is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ from tempora.llm.tables import written
 
 #: Following a posting to its false candidates, relative to writing one row.
 SCAN_COST = 4
+#: Bits of the parity sketch of a set; two sketches differ in no more bits than their sets in n-grams.
+SKETCH_BITS = 2_048
+#: Members of a list that are compared with each other in one task.
+BLOCK_MEMBERS = 1_000
 #: A list of nodes up to this size is sent to every executor; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
 
@@ -126,6 +130,11 @@ def plan_for(percent: int) -> Plan:
         size += 1
 
 
+def _sketch(s: np.ndarray) -> bytes:
+    odd = np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _node(packed: bytes) -> int:
     """The number by which a set is known; equal sets have the same."""
     return xxhash.xxh3_64_intdigest(packed) - (1 << 63)
@@ -137,7 +146,7 @@ def _signed(text_col: str, id_col: str, words: int, plan: Plan):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                nodes, sizes, keys = [], [], []
+                nodes, sizes, keys, sketches = [], [], [], []
                 for text in part.column(text_col):
                     s = shingles(text.as_py(), words)
                     node = _node(s.tobytes())
@@ -145,11 +154,13 @@ def _signed(text_col: str, id_col: str, words: int, plan: Plan):
                     sizes.append(len(s))
                     # Copies have the keys of the first.
                     keys.append(None if node in seen else plan.keys(s).view(np.int64))
+                    sketches.append(None if node in seen else _sketch(s))
                     seen.add(node)
                 if len(seen) > 1_000_000:
                     seen.clear()
                 yield pa.record_batch([part.column(id_col), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                       pa.array(keys, pa.list_(pa.int64()))], ["id", "node", "size", "keys"])
+                                       pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                                      ["id", "node", "size", "keys", "sketch"])
     return out
 
 
@@ -175,6 +186,45 @@ def _similar(percent: int):
     return out
 
 
+def _close_members(percent: int):
+    """Pairs of unconnected members of a list that may be similar, told by sizes and sketches."""
+
+    def close(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        node, size, component, block = (group.column(c).to_numpy() for c in ("node", "size", "component", "block"))
+        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+        within = group.column("block_a")[0] == group.column("block_b")[0]
+        for i in range(len(node) - 1):
+            rest = slice(i + 1, None)
+            apart = (size[i] + size[rest]) * (100 - percent) // (100 + percent)
+            ok = (component[rest] != component[i]) & (abs(size[rest] - size[i]) <= apart)
+            ok &= within | (block[rest] != block[i])
+            at = np.flatnonzero(ok)
+            at = at[np.bitwise_count(sketch[rest][at] ^ sketch[i]).sum(1) <= apart[at]]
+            other = node[rest][at]
+            yield np.minimum(other, node[i]), np.maximum(other, node[i])
+
+    def pairs(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        found = [pair for a, b in zip([0, *ends], ends) for pair in close(table.slice(a, b - a))]
+        low, high = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
+        return pa.record_batch([pa.array(low), pa.array(high)], ["a", "b"])
+
+    def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows come sorted by list and blocks; the last group of a batch may go on in the next."""
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = (pa.concat_tables([held, table]) if held else table).combine_chunks()
+            group = np.stack([held.column(c).to_numpy() for c in ("key", "block_a", "block_b")])
+            ends = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1
+            if len(ends):
+                yield pairs(held, ends)
+                held = held.slice(ends[-1])
+        if held:
+            yield pairs(held, np.array([held.num_rows]))
+
+    return out
+
+
 def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
@@ -196,13 +246,13 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     """
     plan = plan_for(percent)
     given = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = given.select("id").schema.add("node", "long").add("size", "long").add("keys", T.ArrayType(T.LongType()))
+    signed = given.select("id").schema.add("node", "long").add("size", "long").add("keys", T.ArrayType(T.LongType())).add("sketch", "binary")
     rows = written(given.mapInArrow(_signed("text", "id", words, plan), signed), "sets")
     posted = rows.filter("keys is not null").select("node", "size", F.explode("keys").alias("key"))
     lists = written(posted.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
                     .filter("low < high"), "lists")
     # Lists of two are a pair; in longer ones every member meets the smallest and the largest.
-    long = written(posted.join(lists.filter("n > 2"), "key"), "members")
+    long = written(posted.join(lists.filter("n > 2"), "key").distinct(), "members")
     stars = long.select("node", F.explode(F.array("low", "high")).alias("hub")).filter("node <> hub")
     pairs = (lists.select(F.col("low").alias("a"), F.col("high").alias("b"))
              .unionByName(stars.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))))
@@ -218,14 +268,21 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     links = written(_checked(pairs, sets, percent), "links")
     known = components(links)
 
-    # Whatever still meets in a list without being connected is compared directly.
-    placed = long.select("key", "node", "size").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    rest = written(placed.join(split, "key", "left_semi"), "rest")
-    left, right = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "component"))) for s in "ab")
-    apart = (left.join(right, "key").filter("node_a < node_b and component_a <> component_b")
-             .filter(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    # Members that still are not connected are compared in blocks; lists with the same members count once.
+    placed = long.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = (placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"),
+                                       F.bit_xor(F.xxhash64("node")).alias("all"))
+             .filter("x < y").groupBy("all", "members").agg(F.min("key").alias("key"))
+             .select("key", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    sketches = rows.filter("sketch is not null").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    blocks = (placed.join(split, "key").join(sketches, "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("key", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
+                      "block", "node", "size", "component", "sketch"))
+    groups = ["key", "block_a", "block_b"]
+    apart = (blocks.repartition(*groups).sortWithinPartitions(*groups)
+             .mapInArrow(_close_members(percent), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti"))
     more = written(_checked(apart, sets, percent), "links")
     if not more.isEmpty():
         known = components(links.unionByName(more))
