@@ -11,8 +11,8 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 #: Trigrams are hashed to this many features.
 FEATURES = 1 << 16
 #: Labelled rows that the model is fitted on, about.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 5_000
 #: What a switch of language costs, in nats.
 SWITCH_PENALTY = 12.0
 #: A script belongs to a language from this share of its letters on.
@@ -44,15 +44,21 @@ _STARTS = [start for start, _ in SCRIPTS]
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
+@cache
 def script_of(letter: str) -> int:
     """The number of the letter's script in ``SCRIPT_NAMES``."""
     return SCRIPT_NAMES.index(SCRIPTS[bisect_right(_STARTS, ord(letter)) - 1][1])
 
 
-def features_of(word: str) -> list[int]:
-    """The hashed letter trigrams of a word, with marks at its ends."""
-    marked = f"^{word}$".encode("utf-32-le", "surrogatepass")
-    return [crc32(marked[i:i + 12]) % FEATURES for i in range(0, len(marked) - 8, 4)]
+def features_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed letter trigrams of all words in a row, with marks at each word's ends, and where each word's begin."""
+    codes = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    hashed = (codes[:-2] * np.uint64(0x9E3779B1) + codes[1:-1] * np.uint64(0x85EBCA77) + codes[2:] * np.uint64(0xC2B2AE3D)) >> np.uint64(7)
+    # A word of n letters has n trigrams; the two after them reach into the next word.
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(sizes) - sizes
+    own = np.repeat(2 * np.arange(len(words)), sizes) + np.arange(sizes.sum())
+    return (hashed[own] % np.uint64(FEATURES)).astype(np.int64), starts
 
 
 class Model(NamedTuple):
@@ -66,15 +72,28 @@ class Model(NamedTuple):
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Features and scripts by language, summed over a task's texts; scripts are numbered from ``FEATURES`` on."""
     totals: dict[str, np.ndarray] = {}
+
+    def add(lang: str, counts: Counter) -> None:
+        total = totals.setdefault(lang, np.zeros(FEATURES + len(SCRIPT_NAMES), np.int64))
+        words, n = list(counts), np.array(list(counts.values()))
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        np.add.at(total, features_of(words)[0], np.repeat(n, sizes))
+        np.add.at(total, [FEATURES + script_of(w[0]) for w in words], n * sizes)
+        counts.clear()
+
+    seen: dict[str, Counter] = {}
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-            total = totals.setdefault(lang, np.zeros(FEATURES + len(SCRIPT_NAMES), np.int64))
-            for word, n in Counter(_WORDS.findall((text.as_py() or "").lower())).items():
-                np.add.at(total, features_of(word), n)
-                total[FEATURES + script_of(word[0])] += n * len(word)
+            counts = seen.setdefault(lang, Counter())
+            counts.update(_WORDS.findall((text.as_py() or "").lower()))
+            if len(counts) > REMEMBERED_WORDS:
+                add(lang, counts)
+    for lang, counts in seen.items():
+        if counts:
+            add(lang, counts)
     for lang, total in totals.items():
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array([lang] * len(seen)), pa.array(seen, pa.int32()), pa.array(total[seen])], ["lang", "feature", "n"])
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array([lang] * len(used)), pa.array(used, pa.int32()), pa.array(total[used])], ["lang", "feature", "n"])
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> Model:
@@ -101,10 +120,12 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     """The language number of each word on the path of the highest score; each switch costs ``penalty``."""
     n, k = scores.shape
     top = int(scores.sum(0).argmax())
-    # A path with switches gains at most this much by any stretch of another language,
-    # so if that is under half a penalty, staying in one language is best.
+    # What a path gains over staying in the top language comes from stretches of others.  Each
+    # costs a switch, but for one on a path that never is in the top language.  So no path is
+    # better if no stretch gains a penalty and the best start and end together do not either.
     gain = np.vstack([np.zeros(k), np.cumsum(scores - scores[:, top:top + 1], axis=0, dtype=np.float64)])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
+    stretch = (gain - np.minimum.accumulate(gain, axis=0)).max()
+    if stretch <= penalty and gain.max() + (gain[-1] - gain.min(0)).max() <= penalty:
         return np.full(n, top)
     came, best = np.empty((n, k), np.int32), np.zeros(k)
     stay = np.arange(k)
@@ -132,15 +153,18 @@ class Labeller:
         self.scores = np.empty((1024, len(self.model.languages)), np.float32)
         self.lengths = np.empty(1024, np.int64)
 
-    def learn(self, word: str) -> None:
-        number = self.numbers[word] = len(self.numbers)
-        if number == len(self.scores):
+    def learn(self, words: list[str]) -> None:
+        first, end = len(self.numbers), len(self.numbers) + len(words)
+        while end > len(self.scores):
             self.scores, self.lengths = (np.concatenate([x, np.empty_like(x)]) for x in (self.scores, self.lengths))
-        score = self.model.scores[features_of(word)].sum(0)
-        fits = self.model.scripts[script_of(word[0])]
+        self.numbers.update(zip(words, range(first, end), strict=True))
+        features, starts = features_of(words)
+        scores = np.add.reduceat(self.model.scores[features], starts, axis=0)
+        fits = self.model.scripts[[script_of(w[0]) for w in words]]
+        narrowed = np.where(fits, scores, scores.min(1, keepdims=True) - SWITCH_PENALTY)
         # A script that no language uses tells nothing.
-        self.scores[number] = np.where(fits, score, score.min() - SWITCH_PENALTY) if fits.any() else 0
-        self.lengths[number] = len(word)
+        self.scores[first:end] = np.where(fits.any(1, keepdims=True), narrowed, 0)
+        self.lengths[first:end] = np.fromiter(map(len, words), np.int64, len(words))
 
     def label(self, text: str | None) -> tuple[str, float, list[dict]]:
         """The language of most letters, their share, and the spans in words."""
@@ -149,8 +173,8 @@ class Labeller:
             return UNDETERMINED, 0.0, []
         if len(self.numbers) > REMEMBERED_WORDS:
             self.forget()
-        for word in set(words).difference(self.numbers):
-            self.learn(word)
+        if new := list(set(words).difference(self.numbers)):
+            self.learn(new)
         found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         path = best_path(self.scores[found])
         letters = np.bincount(path, self.lengths[found], len(self.model.languages))

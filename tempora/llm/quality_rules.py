@@ -20,6 +20,8 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words")
+
 #: Frequent function words of the corpus languages.
 STOP_WORDS = (
     "a", "and", "for", "in", "is", "it", "of", "that", "the", "to", "was", "with",
@@ -98,18 +100,20 @@ def judge_quality(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     words and so are not kept.  Repeated rows are judged alike; a column of
     ``df`` named ``quality`` is replaced.
     """
-    m = F.col("quality")
-    per = lambda part, whole: F.coalesce(F.try_divide(m[part], m[whole]), F.lit(0.0))
-    measures = {
-        "chars_per_word": per("word_chars", "n_words"),
-        "symbols_per_word": per("n_symbols", "n_words"),
-        "stop_word_ratio": per("n_stop_words", "n_words"),
-        "dup_line_ratio": per("n_dup_lines", "n_lines"),
-    }
-    broken = F.array_compact(F.array(*(
-        F.when((m["n_words"] >= r.from_words) & ~measures[r.measure].between(r.low, r.high), F.lit(r.name))
-        for r in rules)))
-    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-    judged = df.withColumn("quality", text_measures(F.col(text_col)))
-    return (judged.withColumn("quality", m.withField("base_failed", failed).withField("broken_rules", broken))
-            .withColumn("quality", m.withField("kept", ~m["base_failed"] & (F.size(m["broken_rules"]) == 0))))
+    def judged(m: Column) -> Column:
+        per = lambda part, whole: F.coalesce(F.try_divide(m[part], m[whole]), F.lit(0.0))
+        measures = {
+            "chars_per_word": per("word_chars", "n_words"),
+            "symbols_per_word": per("n_symbols", "n_words"),
+            "stop_word_ratio": per("n_stop_words", "n_words"),
+            "dup_line_ratio": per("n_dup_lines", "n_lines"),
+        }
+        broken = F.array_compact(F.array(*(
+            F.when((m["n_words"] >= r.from_words) & ~measures[r.measure].between(r.low, r.high), F.lit(r.name))
+            for r in rules)))
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+        return F.struct(*(m[c].alias(c) for c in COUNTS), failed.alias("base_failed"), broken.alias("broken_rules"),
+                        (~failed & (F.size(broken) == 0)).alias("kept"))
+
+    # The counts are bound once, so a filter on the verdict does not count again for each rule.
+    return df.withColumn("quality", let(text_measures(F.col(text_col)), judged))

@@ -83,7 +83,7 @@ class Plan(NamedTuple):
     def parts(self, size_class: int) -> int:
         """More parts than similar sets of this class can differ in, with some to spare for empty ones."""
         apart = self.most_apart(size_class)
-        return apart + 2 + int(45 * math.exp((100 + self.percent) / (2 * self.percent - 200)) * apart)
+        return apart + 2 + int(13.5 * math.exp((100 + self.percent) / (2 * self.percent - 200)) * apart)
 
     def highest(self, size_class: int) -> int:
         return int((100 / self.percent) ** (size_class + 1))
@@ -246,13 +246,17 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     """
     plan = plan_for(percent)
     given = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = given.select("id").schema.add("node", "long").add("size", "long").add("keys", T.ArrayType(T.LongType())).add("sketch", "binary")
-    rows = written(given.mapInArrow(_signed("text", "id", words, plan), signed), "sets")
-    posted = rows.filter("keys is not null").select("node", "size", F.explode("keys").alias("key"))
+    schema = given.select("id").schema.add("node", "long").add("size", "long").add("keys", T.ArrayType(T.LongType())).add("sketch", "binary")
+    signed = given.mapInArrow(_signed("text", "id", words, plan), schema)
+    rows = written(signed.drop("keys"), "sets")
+    # The keys take more room than the texts, so they are made again rather than kept.
+    posted = signed.filter("keys is not null").select("node", "size", F.explode("keys").alias("key"))
     lists = written(posted.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
                     .filter("low < high"), "lists")
     # Lists of two are a pair; in longer ones every member meets the smallest and the largest.
-    long = written(posted.join(lists.filter("n > 2"), "key").distinct(), "members")
+    more = lists.filter("n > 2").select("key", "low", "high")
+    more = F.broadcast(more) if more.count() * 32 <= BROADCAST_BYTES else more
+    long = written(posted.join(more, "key").distinct(), "members")
     stars = long.select("node", F.explode(F.array("low", "high")).alias("hub")).filter("node <> hub")
     pairs = (lists.select(F.col("low").alias("a"), F.col("high").alias("b"))
              .unionByName(stars.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))))
@@ -283,9 +287,9 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     groups = ["key", "block_a", "block_b"]
     apart = (blocks.repartition(*groups).sortWithinPartitions(*groups)
              .mapInArrow(_close_members(percent), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = written(_checked(apart, sets, percent), "links")
-    if not more.isEmpty():
-        known = components(links.unionByName(more))
+    late = written(_checked(apart, sets, percent), "links")
+    if not late.isEmpty():
+        known = components(links.unionByName(late))
 
     grouped = rows.select("id", "node", "size").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("id").alias("component_id")).filter("component is not null")
