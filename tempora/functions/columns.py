@@ -28,10 +28,10 @@ def date_lit(value: str | dt.date) -> Column:
 
 
 def ts_lit(value: str | dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal (wall-clock time, no zone)."""
+    """A ``timestamp_ntz`` literal: wall-clock time, whatever the zone of the host or the session."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def ratio_if_positive(num: str | Column, den: str | Column, scale: float = 1.0) -> Column:

@@ -358,7 +358,8 @@ WITH p AS (SELECT *, CASE WHEN security_id = '' THEN NULL ELSE security_id END A
 moves AS (
     SELECT source_file, bool_or(abs(close - prev) > 0.5 * prev) AS big_move FROM (
         SELECT source_file, close,
-               lag(close) OVER (PARTITION BY source_file, security_id ORDER BY price_date, arrived_at, close) AS prev
+               CASE WHEN security_id <> '' THEN
+                   lag(close) OVER (PARTITION BY source_file, security_id ORDER BY price_date, arrived_at, close) END AS prev
         FROM p)
     GROUP BY source_file),
 dups AS (

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.functions.columns import date_lit
+from tempora.functions.columns import date_lit, ts_lit
 from tempora.jobs.context import PRICE_FACT_RANGE, Warehouse
 from tempora.operators.keys import first_per_key, top_k_per_group
 from tempora.plans import marts, prices
@@ -166,7 +166,7 @@ def rebuild_after_corporate_action(spark: SparkSession, data_dir: str,
     reported, and the affected securities' adjusted rows are rewritten.
     """
     wh = Warehouse(spark, data_dir)
-    cut = F.lit(dt.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
+    cut = ts_lit(cutoff)
     feed = wh.feeds.corporate_action_feed
     old_feed = feed.filter(F.col("arrived_at") < cut)
     affected = (feed.filter((F.col("arrived_at") >= cut) & F.col("security_id").isNotNull())

@@ -94,7 +94,7 @@ def rate_vs_index_return(spark: SparkSession, data_dir: str, index_name: str = "
     prints = _latest_prints(wh.feeds.macro_feed, indicator).filter(F.col("indicator_date") >= date_lit(since))
     return spark.sql("""
         WITH lv AS (SELECT price_date, level,
-                           (level / lag(level, 21) OVER (ORDER BY price_date) - 1) * 100 AS index_return_21d
+                           (try_divide(level, lag(level, 21) OVER (ORDER BY price_date)) - 1) * 100 AS index_return_21d
                     FROM {level})
         SELECT m.indicator_date, m.indicator_value, lv.level AS index_level, lv.index_return_21d
         FROM {prints} m JOIN lv ON lv.price_date = m.indicator_date""", level=level, prints=prints)
@@ -141,12 +141,12 @@ def return_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("""
         WITH r AS (
             SELECT security_id, price_date, close_price, price_change_pct,
-                   ln(close_price / lag(close_price) OVER (PARTITION BY security_id ORDER BY price_date)) AS log_return,
+                   ln(try_divide(close_price, lag(close_price) OVER (PARTITION BY security_id ORDER BY price_date))) AS log_return,
                    row_number() OVER (PARTITION BY security_id ORDER BY price_date DESC) AS back
             FROM {fact}),
         s AS (
             SELECT r.security_id, count(log_return) AS n_returns,
-                   max_by(close_price, r.price_date) / min_by(close_price, r.price_date) - 1 AS total_return,
+                   try_divide(max_by(close_price, r.price_date), min_by(close_price, r.price_date)) - 1 AS total_return,
                    stddev_samp(CASE WHEN back <= 60 THEN log_return END) AS volatility_60d,
                    covar_samp(CASE WHEN m.market IS NOT NULL THEN price_change_pct END,
                               CASE WHEN price_change_pct IS NOT NULL THEN m.market END) AS cov,
@@ -251,12 +251,17 @@ def snapshot(wh: Warehouse, as_of: str) -> dict[str, DataFrame]:
     at = date_lit(as_of)
     end_of_day = ts_lit(dt.datetime.combine(dt.date.fromisoformat(as_of), dt.time()) + dt.timedelta(days=1))
     feeds = wh.feeds
-    statements = fin.statements_as_of(wh.vault_financials, as_of)
+    # What was the current version on the date stays so, whatever replaced it later.
+    statements = (fin.statements_as_of(wh.vault_financials, as_of)
+                  .withColumn("valid_to", F.lit(None).cast("timestamp_ntz")).withColumn("is_current", F.lit(True)))
     securities = (feeds.security_master.filter(F.col("valid_from") <= at)
                   .withColumn("valid_to", F.when(F.col("valid_to") <= at, F.col("valid_to")))
-                  .withColumn("is_current", F.col("valid_to").isNull()))
+                  .withColumn("is_current", F.col("valid_to").isNull())
+                  .withColumn("delisting_reason", F.when(F.col("delisting_date") <= at, F.col("delisting_reason")))
+                  .withColumn("delisting_date", F.when(F.col("delisting_date") <= at, F.col("delisting_date"))))
     membership = (feeds.index_membership.filter(F.col("effective_date") <= at)
-                  .withColumn("exit_date", F.when(F.col("exit_date") <= at, F.col("exit_date"))))
+                  .withColumn("exit_date", F.when(F.col("exit_date") <= at, F.col("exit_date")))
+                  .withColumn("is_current", F.col("exit_date").isNull()))
     known = prices.known_prices(feeds.price_feed.filter((F.col("arrived_at") < end_of_day)
                                                         & (F.col("price_date") <= at)))
     actions = feeds.corporate_action_feed.filter(F.col("arrived_at") < end_of_day)
@@ -311,8 +316,8 @@ def point_in_time_screen_backtest(spark: SparkSession, data_dir: str, min_roe: f
                           payload=["roe"])
     return spark.sql(f"""
         WITH m AS (
-            SELECT *, close / lag(close, 6) OVER (PARTITION BY security_id ORDER BY month_start) - 1 AS momentum_6m,
-                   lead(close) OVER (PARTITION BY security_id ORDER BY month_start) / close - 1 AS forward_1m
+            SELECT *, try_divide(close, lag(close, 6) OVER (PARTITION BY security_id ORDER BY month_start)) - 1 AS momentum_6m,
+                   try_divide(lead(close) OVER (PARTITION BY security_id ORDER BY month_start), close) - 1 AS forward_1m
             FROM {{rows}})
         SELECT month_start, count_if(momentum_6m > 0 AND roe > {float(min_roe)}) AS picks,
                avg(CASE WHEN momentum_6m > 0 AND roe > {float(min_roe)} THEN forward_1m END) AS picks_forward_return,

@@ -75,7 +75,7 @@ def replace_fact_range(spark: SparkSession, data_dir: str, start: str = "2023-01
     batch = known_prices(feed).select(*cols)
     store = TableStore(spark)
     name = "integration/known_prices"
-    store.overwrite(target.withColumn("year", F.year("price_date")), name, partition_by=["year"])
+    store.replace_range(target, name, "price_date", "1900-01-01", "2100-12-31")
     store.replace_range(batch, name, "price_date", start, end)
     return store.replace_range(batch, name, "price_date", start, end).select(*cols)
 
@@ -96,7 +96,7 @@ def insert_missing_prices(spark: SparkSession, data_dir: str, cutoff: str = "202
     return inserted
 
 
-def compact_price_table(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+def compact_price_table(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Rewrite the price table range-partitioned and sorted by security and date, with fresh statistics.
 
     Sorted files give tight per-row-group min/max statistics, so a filter on
@@ -105,8 +105,10 @@ def compact_price_table(spark: SparkSession, data_dir: str, files: int = 8) -> D
     """
     feed = Feeds(spark, data_dir).price_feed.select(*PRICE_COLUMNS)
     store = TableStore(spark)
-    laid_out = feed.repartitionByRange(files, "security_id", "price_date").sortWithinPartitions(
-        "security_id", "price_date")
+    key = ["security_id", "price_date"]
+    # Without a number, the sizes of the shuffled rows decide how many files there are.
+    ranged = feed.repartitionByRange(files, *key) if files else feed.repartitionByRange(*key)
+    laid_out = ranged.sortWithinPartitions(*key)
     table = store.overwrite(laid_out, "staging/stg_daily_prices_compacted")
     stats = table.agg(F.count(F.lit(1)).alias("row_count"),
                       *[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in PRICE_COLUMNS],
@@ -116,7 +118,7 @@ def compact_price_table(spark: SparkSession, data_dir: str, files: int = 8) -> D
     return table
 
 
-def apply_retention(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31", enabled: bool = True) -> DataFrame:
+def apply_retention(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31", enabled: bool = False) -> DataFrame:
     """Apply each zone's retention limit to its table and report kept and dropped rows.
 
     Retention is opt-in: library callers pass ``enabled``; without it the
@@ -130,12 +132,12 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31
     rows = []
     for zone, table, col in zones:
         name = f"{zone}/{table}"
-        store.write_version(feeds.table(table), name)
         if enabled:
+            store.write_version(feeds.table(table), name)
             kept, dropped = staging.apply_retention(store, name, col, cutoffs[zone])
         else:
             old = F.col(col).isNotNull() & (F.col(col).cast("date") < date_lit(cutoffs[zone]))
-            r = store.current_version(name).agg(F.count_if(~old).alias("k"), F.count_if(old).alias("d")).first()
+            r = feeds.table(table).agg(F.count_if(~old).alias("k"), F.count_if(old).alias("d")).first()
             kept, dropped = r["k"], r["d"]
         rows.append((zone, int(kept), int(dropped)))
     return spark.createDataFrame(rows, "zone string, kept_rows bigint, dropped_rows bigint")

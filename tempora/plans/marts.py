@@ -46,7 +46,7 @@ def with_current_attrs(df: DataFrame, security_master: DataFrame, cols: list[str
 def sector_daily_aggregates(fact: DataFrame, security_master: DataFrame) -> DataFrame:
     rows = with_current_attrs(fact, security_master, ["sector"])
     return rows.groupBy("price_date", "sector").agg(
-        F.countDistinct("security_id").alias("num_securities"),
+        F.count("security_id").alias("num_securities"),
         F.avg("close_price").alias("avg_close"),
         F.sum("volume").alias("total_volume"),
         F.avg("price_change_pct").alias("avg_change_pct"),

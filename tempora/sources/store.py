@@ -5,8 +5,8 @@
 * ``write_version`` -- write a complete new version into its own folder, then
   switch a one-row pointer to it; readers never see a half-written table.
 * ``replace_range`` -- idempotent replacement of a date range: the affected
-  partitions are rebuilt from their rows outside the range plus the batch,
-  and only those partitions are overwritten (dynamic partition overwrite).
+  years are written anew from their rows outside the range plus the batch, and
+  a numbered list of live folders switches readers to them.
 
 Plain Parquet has no row-level delete, so every change is expressed as a
 rewrite of whole partitions or versions.
@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +37,16 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether anything was written; an error other than a missing path is raised, not taken for a no."""
+        return self._found(lambda: self.spark.read.parquet(self.path(name))) is not None
+
+    def _found(self, read: Callable[[], DataFrame]) -> DataFrame | None:
         try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+            return read()
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -74,10 +81,8 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     def current_version(self, name: str) -> DataFrame | None:
-        try:
-            pointer = self.spark.read.json(f"{self.path(name)}/_current").first()
-        except Exception:
-            return None
+        found = self._found(lambda: self.spark.read.json(f"{self.path(name)}/_current"))
+        pointer = found.first() if found is not None and found.columns else None
         return self.spark.read.parquet(pointer["path"]) if pointer else None
 
     # Range replacement --------------------------------------------------------------
@@ -87,22 +92,37 @@ class TableStore:
         """Replace rows with ``date_col`` in ``[start, end]`` by the batch rows in that range.
 
         Rows outside the range are untouched; applying the same batch twice
-        gives the same table.  Partitions are ``year(date_col)``.
+        gives the same table.  Partitions are ``year(date_col)``.  The years of
+        the range are written to a new folder, and a new numbered list of live
+        folders then takes effect.  Nothing is overwritten, so a stop halfway
+        leaves the old table, and a year without rows is gone from the list.
         """
         in_range = F.col(date_col).between(date_lit(start), date_lit(end))
-        fresh = batch.filter(in_range).withColumn(partition_col, F.year(date_col))
-        if self.exists(name):
-            lo, hi = dt.date.fromisoformat(str(start)).year, dt.date.fromisoformat(str(end)).year
-            kept = (self.read(name).filter(F.col(partition_col).between(lo, hi))
-                    .filter(~in_range | F.col(date_col).isNull()))
-            # The new partitions are materialized before the overwrite, since a
-            # job may not overwrite the files it is reading.
-            new_parts = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
-        else:
-            new_parts = fresh
-        (new_parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self.path(name)))
-        return self.read(name)
+        rows = batch.filter(in_range)
+        number, live = self._live_folders(name)
+        lo, hi = (dt.date.fromisoformat(str(d)).year for d in (start, end))
+        touched = [path for year, path in live.items() if lo <= year <= hi]
+        if touched:
+            rows = self.spark.read.parquet(*touched).filter(~in_range).unionByName(rows)
+        folder = f"{self.path(name)}/data/{uuid.uuid4().hex[:12]}"
+        (rows.withColumn(partition_col, F.year(date_col)).repartition(partition_col, F.month(date_col))
+         .write.partitionBy(partition_col).parquet(folder))
+        written = self._found(lambda: self.spark.read.parquet(folder))
+        years = [r[0] for r in written.select(partition_col).distinct().collect()] if written is not None else []
+        live = {y: p for y, p in live.items() if not lo <= y <= hi} | {y: f"{folder}/{partition_col}={y}" for y in years}
+        (self.spark.createDataFrame(list(live.items()) or [(0, "")], "year int, path string").coalesce(1)
+         .write.json(f"{self.path(name)}/live/number={number + 1}"))
+        table = self.spark.read.parquet(*live.values()) if live else batch.limit(0)
+        return table.withColumn(partition_col, F.year(date_col))
+
+    def _live_folders(self, name: str) -> tuple[int, dict[int, str]]:
+        """The highest number of a list of live folders, and that list by year."""
+        lists = self._found(lambda: self.spark.read.schema("year int, path string, number int").json(f"{self.path(name)}/live"))
+        if lists is None:
+            return 0, {}
+        rows = lists.collect()
+        number = max((r["number"] for r in rows), default=0)
+        return number, {r["year"]: r["path"] for r in rows if r["number"] == number and r["path"]}
 
     # Control tables -----------------------------------------------------------------
 

@@ -195,7 +195,7 @@ def threshold_alarms(spark: SparkSession, etl_dir: str, rules_dir: str, queries_
                  .agg(F.count_if(F.col("rule_status") == "PASS").alias("num"), F.count(F.lit(1)).alias("den")))
     queries = file_stream(spark, queries_dir, "query_log").dropDuplicates(["query_id"])
     query_fail = (queries.groupBy(F.window("query_timestamp", "15 minutes").alias("w"))
-                  .agg(F.count_if(F.col("query_status") != "SUCCESS").alias("num"), F.count(F.lit(1)).alias("den")))
+                  .agg(F.count_if(~F.col("query_status").eqNullSafe("SUCCESS")).alias("num"), F.count(F.lit(1)).alias("den")))
     values = {"failures": "CAST(num AS DOUBLE)", "pass_rate": "CAST(num AS DOUBLE) * 100 / den",
               "query_failure_rate": "CAST(num AS DOUBLE) * 100 / den"}
     for name, windows in (("failures", failures), ("pass_rate", pass_rate), ("query_failure_rate", query_fail)):
