@@ -1,9 +1,9 @@
 """Byte-level BPE over a whole corpus, with each distinct word encoded once.
 
 The texts of a task are cut into blocks.  A block's distinct pre-tokens go out
-with their numbers, are sorted by word across the cluster so that every
-distinct word is encoded once, and come back to their block, where each text
-is put together by position.  The texts themselves are never shuffled.
+with their numbers, packed by word group.  All places of a word meet in its
+group, where it is encoded once.  The ids come back to their block, where each
+text is put together by position.  The texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose distinct words are gathered before they are sent out.
 BLOCK_CHARS = 16_000_000
+#: Groups that all distinct words are dealt to by hash.
+WORD_GROUPS = 512
+#: Distinct words of a group whose ids a task remembers before it starts afresh.
+REMEMBERED_WORDS = 2_000_000
 
 # A split before a lone space is always a split of PATTERN too, and much faster to find.
 # The white space is that of Unicode.
@@ -99,14 +106,33 @@ def _blocks(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[
         yield at, block, pa.Table.from_batches(rows)
 
 
+def _pack(sizes: list[int], data: bytes) -> bytes:
+    """Stretches of ``data`` that follow each other, with their sizes, compressed."""
+    return zstandard.compress(np.array([len(sizes), *sizes], np.int32).tobytes() + data, 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
+    raw = zstandard.decompress(packed)
+    sizes = np.frombuffer(raw, np.int32, int.from_bytes(raw[:4], "little"), 4)
+    return sizes, raw[4 + sizes.nbytes:]
+
+
 def _words_out(text_col: str):
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, block, _ in _blocks(batches, text_col):
             words = list(block.words()[0])
-            for i in range(0, len(words), 50_000):
-                part = words[i:i + 50_000]
-                yield pa.record_batch([pa.array([at] * len(part), pa.int64()), pa.array(range(i, i + len(part)), pa.int32()),
-                                       pa.array(part, pa.string())], ["_block", "_number", "_word"])
+            group = np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words)) % WORD_GROUPS
+            order = np.argsort(group, kind="stable")
+            used, starts = np.unique(group[order], return_index=True)
+            members = np.split(order, starts[1:]) if len(used) else []
+            numbers = [zstandard.compress(np.diff(m, prepend=0).astype(np.int32).tobytes(), 1) for m in members]
+            packed = []
+            for m in members:
+                own = [words[i] for i in m.tolist()]
+                packed.append(_pack(list(map(len, own)), "".join(own).encode()))
+            yield pa.record_batch([pa.array([at] * len(used), pa.int64()), pa.array(used.astype(np.int32)),
+                                   pa.array(numbers, pa.binary()), pa.array(packed, pa.binary())],
+                                  ["_block", "_group", "_numbers", "_words"])
     return out
 
 
@@ -127,36 +153,46 @@ def _texts_out(text_col: str, kept: list[str]):
     return out
 
 
-def _encode_runs(ranks):
-    """Ids for words that come sorted: each distinct word is encoded once and its ids go to all its places."""
+def _encode_groups(ranks):
+    """Ids for words that come group by group: each distinct word is encoded once and its ids go to all its places."""
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        last, ids = None, b""
+        group, known = None, {}
         for batch in batches:
             found = []
-            for word in batch.column("_word").to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encoding.encode_ordinary(word), np.int32).tobytes()
-                found.append(ids)
-            yield pa.record_batch([batch.column("_block"), batch.column("_number"), pa.array(found, pa.binary())],
-                                  ["_block", "_number", "_ids"])
+            for at, packed in zip(batch.column("_group").to_pylist(), batch.column("_words").to_pylist(), strict=True):
+                if at != group or len(known) > REMEMBERED_WORDS:
+                    group, known = at, {}
+                sizes, data = _unpack(packed)
+                text, ends = data.decode(), np.cumsum(sizes).tolist()
+                words = [text[a:b] for a, b in zip([0, *ends], ends)]
+                for word in words:
+                    if word not in known:
+                        known[word] = array("i", encoding.encode_ordinary(word)).tobytes()
+                ids = [known[word] for word in words]
+                found.append(_pack([len(x) // 4 for x in ids], b"".join(ids)))
+            yield pa.record_batch([batch.column("_block"), batch.column("_numbers"), pa.array(found, pa.binary())],
+                                  ["_block", "_numbers", "_ids"])
     return out
 
 
 def _put_together(kept: list[str], ids_col: str, schema: pa.Schema):
     def together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("_number").to_numpy())
-        ids = words.column("_ids").take(pa.array(order)).to_pylist()
-        starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)]).astype(np.int64)
-        flat = np.frombuffer(b"".join(ids), np.int32)
+        none = np.zeros(0, np.int32)
+        numbers = np.concatenate([none, *(np.cumsum(np.frombuffer(zstandard.decompress(x), np.int32))
+                                          for x in words.column("_numbers").to_pylist())])
+        found = [_unpack(x) for x in words.column("_ids").to_pylist()]
+        starts = np.concatenate([[0], np.cumsum(np.concatenate([none, *(sizes for sizes, _ in found)]), dtype=np.int64)])
+        flat = np.frombuffer(b"".join(data for _, data in found), np.int32)
+        place = np.argsort(numbers)
         done = []
         for packed in texts.column("_sequence").to_pylist():
-            sequence = np.frombuffer(packed, np.uint16 if packed[:1] == b"H" else np.int32, offset=1).astype(np.int64)
-            if len(sequence) and sequence.max() >= len(ids):
+            sequence = np.frombuffer(packed, np.uint16 if packed[:1] == b"H" else np.int32, offset=1)
+            if len(sequence) and sequence.max() >= len(place):
                 raise ValueError("the input changed between two readings; write it to a table first")
-            done.append(_gather(flat, starts, sequence))
+            done.append(_gather(flat, starts, place[sequence]))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in done], dtype=np.int64)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([flat[:0], *done])))
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([none, *done])))
         return pa.table([*(texts.column(c) for c in kept), lists.cast(schema.field(ids_col).type)], schema=schema)
     return together
 
@@ -174,9 +210,9 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_c
     given = df.select(*kept, text_col)
     shared = df.sparkSession.sparkContext.broadcast(ranks)
     fields = [given.schema[c] for c in kept]
-    words = given.mapInArrow(_words_out(text_col), "_block bigint, _number int, _word string")
-    encoded = (words.repartition("_word").sortWithinPartitions("_word")
-               .mapInArrow(_encode_runs(shared), "_block bigint, _number int, _ids binary"))
+    words = given.mapInArrow(_words_out(text_col), "_block bigint, _group int, _numbers binary, _words binary")
+    encoded = (words.repartition("_group").sortWithinPartitions("_group")
+               .mapInArrow(_encode_groups(shared), "_block bigint, _numbers binary, _ids binary"))
     texts = given.mapInArrow(_texts_out(text_col, kept), T.StructType(
         [*fields, T.StructField("_block", T.LongType()), T.StructField("_sequence", T.BinaryType())]))
     result = T.StructType([*fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
