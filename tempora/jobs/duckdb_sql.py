@@ -1270,3 +1270,133 @@ SELECT n.security_id, n.reporting_period_end, n.publications, f.publication_date
 FROM n JOIN firsts f USING (security_id, reporting_period_end) JOIN lasts l USING (security_id, reporting_period_end)"""
 
 STATEMENTS.update({"restatement_drift": RESTATEMENT_DRIFT_SQL})
+
+RECONCILE_VENDOR_FINANCIALS_SQL = f"""
+WITH {STATEMENT_VERSIONS},
+names AS ({CANONICALIZE_METRICS_SQL}),
+first_vendor AS (
+    UNPIVOT (SELECT security_id, reporting_period_end, publication_date, revenue, ebitda, net_income, total_assets,
+                    total_liabilities, total_equity FROM vault WHERE valid_to IS NULL)
+    ON revenue, ebitda, net_income, total_assets, total_liabilities, total_equity INTO NAME measure VALUE first_value),
+second_vendor AS (
+    SELECT m.security_id, m.reporting_period_end, m.publication_date, n.canonical_column AS measure,
+           max(m.metric_value) AS second_value
+    FROM financial_metrics_long m JOIN names n ON n.metric_name = m.metric_name
+    WHERE m.security_id IS NOT NULL AND m.reporting_period_end IS NOT NULL AND m.publication_date IS NOT NULL
+      AND n.canonical_column IS NOT NULL AND m.metric_value IS NOT NULL
+    GROUP BY ALL)
+SELECT security_id, reporting_period_end, publication_date, measure, first_value, second_value,
+       CASE WHEN second_value IS NULL THEN 'first_only' WHEN first_value IS NULL THEN 'second_only'
+            WHEN abs(second_value - first_value) * 100 <= abs(first_value) THEN 'match' ELSE 'differs' END AS status
+FROM first_vendor FULL JOIN second_vendor USING (security_id, reporting_period_end, publication_date, measure)"""
+
+RESTATED_GROWTH_DRIFT_SQL = f"""
+WITH {STATEMENT_VERSIONS},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY security_id, reporting_period_end ORDER BY publication_date) AS up,
+           row_number() OVER (PARTITION BY security_id, reporting_period_end ORDER BY publication_date DESC) AS down
+    FROM vault WHERE valid_to IS NULL),
+numbered AS (
+    SELECT o.security_id, o.reporting_period_end, o.publication_date AS d0, r.publication_date AS d1, r.up AS publications,
+           CAST(o.revenue AS DOUBLE) AS r0, CAST(r.revenue AS DOUBLE) AS r1,
+           CAST(o.net_income AS DOUBLE) AS n0, CAST(r.net_income AS DOUBLE) AS n1,
+           row_number() OVER (PARTITION BY o.security_id ORDER BY o.reporting_period_end) AS period
+    FROM ranked o JOIN ranked r USING (security_id, reporting_period_end) WHERE o.up = 1 AND r.down = 1),
+grown AS (
+    SELECT q.*, CASE WHEN b.r0 > 0 THEN (q.r0 - b.r0) / b.r0 * 100 END AS gr0,
+           CASE WHEN b.r1 > 0 THEN (q.r1 - b.r1) / b.r1 * 100 END AS gr1,
+           CASE WHEN b.n0 > 0 THEN (q.n0 - b.n0) / b.n0 * 100 END AS gn0,
+           CASE WHEN b.n1 > 0 THEN (q.n1 - b.n1) / b.n1 * 100 END AS gn1
+    FROM numbered q JOIN numbered b ON b.security_id = q.security_id AND b.period = q.period - 4
+    WHERE q.publications > 1 OR b.publications > 1)
+SELECT security_id, reporting_period_end, d0 AS original_publication_date, d1 AS restated_publication_date,
+       gr0 AS original_revenue_growth_pct, gr1 AS restated_revenue_growth_pct, gr1 - gr0 AS revenue_growth_drift,
+       gn0 AS original_net_income_growth_pct, gn1 AS restated_net_income_growth_pct, gn1 - gn0 AS net_income_growth_drift
+FROM grown"""
+
+SURVIVORSHIP_BIAS_BY_INDEX_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT},
+today AS (SELECT DISTINCT index_name, security_id, true AS is_today FROM ({CURRENT_INDEX_CONSTITUENTS_SQL})),
+on_day AS (
+    SELECT DISTINCT m.index_name, m.security_id, p.price_date, true AS is_member
+    FROM index_membership m JOIN pfact p ON p.security_id = m.security_id
+     AND m.effective_date <= p.price_date AND (m.exit_date IS NULL OR p.price_date < m.exit_date)),
+pairs AS (
+    SELECT t.index_name, p.security_id, p.price_date FROM today t JOIN pfact p ON p.security_id = t.security_id
+    UNION SELECT index_name, security_id, price_date FROM on_day),
+marked AS (
+    SELECT r.index_name, r.price_date, p.price_change_pct, t.is_today IS NOT NULL AS naive, d.is_member IS NOT NULL AS member
+    FROM pairs r JOIN pfact p ON p.security_id = r.security_id AND p.price_date = r.price_date
+    LEFT JOIN today t ON t.index_name IS NOT DISTINCT FROM r.index_name AND t.security_id = r.security_id
+    LEFT JOIN on_day d ON d.index_name IS NOT DISTINCT FROM r.index_name AND d.security_id = r.security_id
+                      AND d.price_date = r.price_date)
+SELECT index_name, CAST(year(price_date) AS INTEGER) AS year, count(*) FILTER (naive) AS naive_rows,
+       count(*) FILTER (naive AND NOT member) AS lookahead_rows, count(*) FILTER (member AND NOT naive) AS missed_rows,
+       avg(price_change_pct) FILTER (naive) AS naive_change_pct, avg(price_change_pct) FILTER (member) AS true_change_pct
+FROM marked GROUP BY ALL"""
+
+FILE_FINDING_EXAMPLES_SQL = """
+WITH moves AS (
+    SELECT *, lag(close) OVER (PARTITION BY source_file, security_id ORDER BY price_date NULLS LAST, close NULLS LAST) AS prev
+    FROM price_feed WHERE security_id IS NOT NULL AND security_id <> ''),
+examples AS (
+    SELECT source_file, 'price_change' AS finding, security_id, price_date AS record_date,
+           (CAST(close AS DOUBLE) - CAST(prev AS DOUBLE)) / NULLIF(CAST(prev AS DOUBLE), 0) * 100 AS amount, 10 AS shown,
+           row_number() OVER (PARTITION BY source_file ORDER BY security_id NULLS LAST, price_date NULLS LAST,
+                              close NULLS LAST, amount NULLS LAST) AS example_no,
+           count(*) OVER (PARTITION BY source_file) AS finding_rows
+    FROM moves WHERE abs(close - prev) > 0.5 * prev
+    UNION ALL
+    SELECT source_file, 'balance_sheet', security_id, reporting_period_end,
+           CAST(total_assets - total_liabilities - total_equity AS DOUBLE) AS amount, 5,
+           row_number() OVER (PARTITION BY source_file ORDER BY security_id NULLS LAST, reporting_period_end NULLS LAST,
+                              publication_date NULLS LAST, total_assets - total_liabilities - total_equity NULLS LAST),
+           count(*) OVER (PARTITION BY source_file)
+    FROM financial_feed WHERE abs(total_assets - total_liabilities - total_equity) > 0.01 * abs(total_assets))
+SELECT source_file, finding, CAST(example_no AS INTEGER) AS example_no, finding_rows, security_id, record_date, amount
+FROM examples WHERE example_no <= shown"""
+
+DAILY_RESEARCH_PANEL_SQL = f"""
+WITH {KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT}, {FLOW_VERSIONS},
+monthly AS (SELECT *, lag(close_price, 21) OVER (PARTITION BY security_id ORDER BY price_date) AS back FROM pfact),
+statement AS ({ASOF_PRICES_WITH_FINANCIALS_SQL}),
+yields AS (SELECT trading_day AS price_date, value AS bond_yield FROM (
+    SELECT d.price_date AS trading_day, m.indicator_value AS value,
+           row_number() OVER (PARTITION BY d.price_date ORDER BY m.indicator_date DESC, m.publication_date DESC,
+                              m.indicator_value DESC) AS rn
+    FROM (SELECT DISTINCT price_date FROM pfact) d JOIN macro_feed m ON m.publication_date <= d.price_date
+    WHERE m.indicator_name = 'GSEC_10Y_YIELD' AND m.indicator_value IS NOT NULL) WHERE rn = 1),
+sectors AS (SELECT * FROM (
+    SELECT p.security_id, p.price_date, v.sector,
+           row_number() OVER (PARTITION BY p.security_id, p.price_date ORDER BY v.valid_from DESC, v.security_key DESC) AS rn
+    FROM pfact p JOIN security_master v ON v.security_id = p.security_id AND v.valid_from <= p.price_date
+     AND (v.valid_to IS NULL OR p.price_date < v.valid_to)) WHERE rn = 1),
+memberships AS (
+    SELECT p.security_id, p.price_date, count(DISTINCT m.index_name) AS n
+    FROM pfact p JOIN index_membership m ON m.security_id = p.security_id AND m.effective_date <= p.price_date
+     AND (m.exit_date IS NULL OR p.price_date < m.exit_date) GROUP BY ALL),
+equity AS (SELECT DISTINCT ON (security_id, reporting_period_end, publication_date) * FROM financial_feed
+           ORDER BY security_id, reporting_period_end, publication_date, arrived_at DESC, source_file DESC)
+SELECT p.security_id, p.price_date, s.sector, p.unadjusted_close AS close,
+       CASE WHEN p.back > 0 THEN (p.close_price - p.back) / p.back * 100 END AS return_1m,
+       f.reporting_period_end, f.publication_date,
+       CASE WHEN e.total_equity > 0 THEN CAST(e.net_income AS DOUBLE) / CAST(e.total_equity AS DOUBLE) * 100 END AS roe,
+       CASE WHEN e.revenue > 0 THEN CAST(e.net_income AS DOUBLE) / CAST(e.revenue AS DOUBLE) * 100 END AS net_margin,
+       fl.fii_buy_value - fl.fii_sell_value AS net_fii_flow, y.bond_yield, coalesce(m.n, 0) AS index_count
+FROM monthly p
+LEFT JOIN statement f ON f.security_id = p.security_id AND f.price_date = p.price_date
+LEFT JOIN equity e ON e.security_id = f.security_id AND e.reporting_period_end = f.reporting_period_end
+                  AND e.publication_date = f.publication_date
+LEFT JOIN sectors s ON s.security_id = p.security_id AND s.price_date = p.price_date
+LEFT JOIN memberships m ON m.security_id = p.security_id AND m.price_date = p.price_date
+LEFT JOIN yields y ON y.price_date = p.price_date
+LEFT JOIN flv fl ON fl.security_id = p.security_id AND fl.flow_date = p.price_date AND fl.valid_to IS NULL
+                AND fl.flow_date BETWEEN DATE '2012-01-01' AND DATE '2024-12-31'"""
+
+STATEMENTS.update({
+    "reconcile_vendor_financials": RECONCILE_VENDOR_FINANCIALS_SQL,
+    "restated_growth_drift": RESTATED_GROWTH_DRIFT_SQL,
+    "survivorship_bias_by_index": SURVIVORSHIP_BIAS_BY_INDEX_SQL,
+    "file_finding_examples": FILE_FINDING_EXAMPLES_SQL,
+    "daily_research_panel": DAILY_RESEARCH_PANEL_SQL,
+})

@@ -14,15 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.columns import date_lit, ts_lit
+from tempora.functions.columns import active_at, date_lit, pct_change_if_positive, ratio_if_positive, ts_lit
 from tempora.jobs.context import PRICE_FACT_RANGE, Warehouse
 from tempora.jobs.reference import FlowWarehouse
-from tempora.operators.asof import asof_join
+from tempora.jobs.statements import statements_known_at_prices
+from tempora.operators.asof import asof_join, asof_steps
 from tempora.operators.keys import first_per_key
 from tempora.plans import financials as fin
 from tempora.plans import prices
-from tempora.plans.calendar import month_end_trading_days, trading_calendar
-from tempora.plans.marts import latest_row_per_security, market_cap_rankings, with_current_attrs
+from tempora.plans.marts import RETURN_HORIZONS, by_security, latest_row_per_security, market_cap_rankings, with_current_attrs
 from tempora.plans.securities import current_members
 
 TEN_YEAR_YIELD = "GSEC_10Y_YIELD"
@@ -327,6 +327,46 @@ def point_in_time_screen_backtest(spark: SparkSession, data_dir: str, min_roe: f
         FROM m WHERE forward_1m IS NOT NULL GROUP BY month_start""", rows=with_fund)
 
 
-def trading_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month ends of the trading calendar, for backtests that step by month."""
-    return month_end_trading_days(spark, trading_calendar(spark, Warehouse(spark, data_dir).feeds.price_feed))
+def _known_by_day(macro: DataFrame, indicator: str, start: str, end: str) -> DataFrame:
+    """(day, value): the latest print of ``indicator`` that was public on each day of the range."""
+    prints = macro.filter((F.col("indicator_name") == indicator) & F.col("indicator_value").isNotNull()
+                          & F.col("publication_date").isNotNull())
+    steps = asof_steps(prints, ["indicator_name"], "publication_date", rank=["indicator_date", "publication_date"],
+                       payload=["indicator_value"])
+    first = F.greatest("_start", date_lit(start))
+    last = F.least(F.date_sub("_end", 1), date_lit(end))
+    return (steps.filter(first <= last)
+            .select(F.explode(F.sequence(first, last)).alias("day"), F.col("_b.indicator_value").alias("value")))
+
+
+def daily_research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price row with the sector, statement, flows, bond yield and index memberships known that day.
+
+    A security's versions and memberships are few, so they travel as lists in
+    one row per security, and the day picks from them; nothing multiplies the
+    price rows.
+    """
+    wh = FlowWarehouse(spark, data_dir)
+    day = F.col("price_date")
+    back = F.lag("close_price", dict(RETURN_HORIZONS)["1m"]).over(by_security())
+    rows = wh.price_fact.select("security_id", "price_date", F.col("unadjusted_close").alias("close"),
+                                pct_change_if_positive("close_price", back).alias("return_1m"))
+    rows = statements_known_at_prices(rows, wh.feeds.financial_feed, [
+        "reporting_period_end", "publication_date", "revenue", "net_income", "total_equity"])
+    versions = wh.feeds.security_master.groupBy("security_id").agg(
+        F.collect_set(F.struct("valid_from", "security_key", "sector", "valid_to")).alias("versions"))
+    stints = wh.feeds.index_membership.filter("index_name IS NOT NULL").groupBy("security_id").agg(
+        F.collect_set(F.struct("index_name", "effective_date", "exit_date")).alias("stints"))
+    flows = wh.flow_fact.select("security_id", F.col("flow_date").alias("price_date"), "net_fii_flow")
+    yields = _known_by_day(wh.feeds.macro_feed, TEN_YEAR_YIELD, *PRICE_FACT_RANGE).select(
+        F.col("day").alias("price_date"), F.col("value").alias("bond_yield"))
+    rows = (rows.join(versions, "security_id", "left").join(stints, "security_id", "left")
+            .join(flows, ["security_id", "price_date"], "left").join(yields, "price_date", "left"))
+    version = F.array_max(F.filter("versions", lambda v: active_at(v["valid_from"], v["valid_to"], day)))
+    member_of = F.filter("stints", lambda s: active_at(s["effective_date"], s["exit_date"], day))
+    indices = F.size(F.array_distinct(F.transform(member_of, lambda s: s["index_name"])))
+    return rows.select(
+        "security_id", "price_date", version["sector"].alias("sector"), "close", "return_1m", "reporting_period_end",
+        "publication_date", ratio_if_positive("net_income", "total_equity", 100.0).alias("roe"),
+        ratio_if_positive("net_income", "revenue", 100.0).alias("net_margin"), "net_fii_flow", "bond_yield",
+        F.when(F.col("stints").isNull(), 0).otherwise(indices).cast("bigint").alias("index_count"))

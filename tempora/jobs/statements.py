@@ -237,19 +237,24 @@ METRIC_GLOSSARY = {
 }
 
 
-def canonicalize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each raw metric name to a statement column: exact term first, then the
-    alphabetically first column whose synonym text contains the name (case ignored)."""
+def glossary_cases() -> tuple[str, str]:
+    """SQL for the statement column that a cleaned metric name ``n`` means, by its term and by its synonyms."""
     cols = sorted(METRIC_GLOSSARY)
     exact = " ".join(f"WHEN n = '{METRIC_GLOSSARY[c][0]}' THEN '{c}'" for c in cols)
     synonym = " ".join(f"WHEN instr('{METRIC_GLOSSARY[c][1]}', n) > 0 THEN '{c}'" for c in cols)
+    return f"CASE {exact} END", f"CASE {synonym} END"
+
+
+def canonicalize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each raw metric name to a statement column: exact term first, then the
+    alphabetically first column whose synonym text contains the name (case ignored)."""
+    exact, synonym = glossary_cases()
     rows = Feeds(spark, data_dir).financial_metrics_long
     return spark.sql(f"""
         WITH names AS (
             SELECT metric_name, replace(lower(trim(metric_name)), '_', ' ') AS n, count(*) AS row_count
             FROM {{m}} GROUP BY metric_name),
-        matched AS (SELECT metric_name, row_count, CASE {exact} END AS exact_col,
-                           CASE {synonym} END AS synonym_col FROM names)
+        matched AS (SELECT metric_name, row_count, {exact} AS exact_col, {synonym} AS synonym_col FROM names)
         SELECT metric_name, coalesce(exact_col, synonym_col) AS canonical_column,
                CASE WHEN exact_col IS NOT NULL THEN 'exact' WHEN synonym_col IS NOT NULL THEN 'synonym' END
                    AS match_type,

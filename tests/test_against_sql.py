@@ -10,7 +10,8 @@ from compare import assert_same_rows
 from tempora.jobs.duckdb_sql import STATEMENTS
 from tempora.sources.tables import FEED_NAMES
 
-JOB_MODULES = ["market", "operations", "quality", "statements", "reference", "research", "staging", "pipeline"]
+JOB_MODULES = ["market", "operations", "quality", "statements", "reference", "research", "staging", "pipeline",
+               "comparisons"]
 
 
 def _job(name):
