@@ -94,7 +94,9 @@ def query_latency_percentiles_approx(spark: SparkSession, data_dir: str, accurac
 
 
 def expensive_queries(spark: SparkSession, data_dir: str, min_ms: int = 60000, n: int = 20) -> DataFrame:
-    q = unique_queries(Feeds(spark, data_dir))
+    # Rows of one id are copies, so the slow ones are picked before copies are dropped: few rows are shuffled.
+    slow = Feeds(spark, data_dir).query_log.filter(F.col("execution_time_ms") >= min_ms)
+    q = slow.dropDuplicates(["query_id"])
     return spark.sql(f"""
         SELECT query_id, user_name, query_timestamp, execution_time_ms, query_status,
                CAST(execution_time_ms AS DOUBLE) / 3600000 * {EXPENSIVE_QUERY_HOUR_COST} AS est_cost,

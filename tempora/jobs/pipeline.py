@@ -25,11 +25,9 @@ def build_marts(price_fact: DataFrame, fin_fact: DataFrame, security_master: Dat
     """The five marts as DataFrames over the given facts."""
     ratio = fin.ratios(fin_fact)
     growth = fin.revenue_growth(fin_fact).drop("publication_date", "revenue")
-    returns = marts.rolling_returns(price_fact)
-    risk = marts.rolling_risk(price_fact)
     return {
         "mv_precomputed_ratios": ratio.join(growth, ["security_id", "reporting_period_end"], "left"),
-        "mv_rolling_returns": returns.join(risk, ["security_id", "price_date"], "left"),
+        "mv_rolling_returns": marts.returns_and_risk(price_fact),
         "mv_current_index_constituents": current_members(index_membership, security_master),
         "mv_sector_aggregates": marts.sector_daily_aggregates(price_fact, security_master),
         "mv_market_cap_rankings": marts.market_cap_rankings(price_fact, fin_fact, security_master),

@@ -7,7 +7,7 @@ sort; cross-sectional ranks run only after the data is one row per security.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.columns import pct_change_if_positive
@@ -22,20 +22,31 @@ def by_security() -> Window:
     return Window.partitionBy("security_id").orderBy("price_date")
 
 
-def rolling_returns(fact: DataFrame) -> DataFrame:
-    """Percent return over each trailing horizon, NULL unless the base close is positive."""
+def _return_columns() -> list[Column]:
     w = by_security()
-    cols = [pct_change_if_positive("close_price", F.lag("close_price", n).over(w)).alias(f"return_{name}")
+    return [pct_change_if_positive("close_price", F.lag("close_price", n).over(w)).alias(f"return_{name}")
             for name, n in RETURN_HORIZONS]
-    return fact.filter(F.col("close_price").isNotNull()).select("security_id", "price_date", "close_price", *cols)
+
+
+def _risk_columns() -> list[Column]:
+    w = by_security().rowsBetween(-19, 0)
+    return [F.stddev_samp("price_change_pct").over(w).alias("volatility_20d"),
+            F.avg("volume").over(w).alias("avg_volume_20d")]
+
+
+def rolling_returns(fact: DataFrame) -> DataFrame:
+    """Percent return over each trailing horizon, NULL unless the base close is positive."""
+    return fact.filter(F.col("close_price").isNotNull()).select("security_id", "price_date", "close_price", *_return_columns())
 
 
 def rolling_risk(fact: DataFrame) -> DataFrame:
     """Twenty-row sample deviation of daily change (a fraction) and mean volume."""
-    w = by_security().rowsBetween(-19, 0)
-    return fact.select("security_id", "price_date",
-                       F.stddev_samp("price_change_pct").over(w).alias("volatility_20d"),
-                       F.avg("volume").over(w).alias("avg_volume_20d"))
+    return fact.select("security_id", "price_date", *_risk_columns())
+
+
+def returns_and_risk(fact: DataFrame) -> DataFrame:
+    """Trailing returns and risk of every fact row, from one shuffle of the fact (whose closes are never NULL)."""
+    return fact.select("security_id", "price_date", "close_price", *_return_columns(), *_risk_columns())
 
 
 def with_current_attrs(df: DataFrame, security_master: DataFrame, cols: list[str]) -> DataFrame:
