@@ -6,74 +6,73 @@ slot ``ceil((j + 1) / w)``.  Giving each slot to the released block with the
 earliest deadline meets every deadline, so at any slot each source is less
 than one block away from its share.
 
-Weights are whole numbers out of ``RESOLUTION``, which makes the schedule
-periodic: one period is worked out per phase, and every block finds its slot
-by arithmetic.  A phase ends when a source has no blocks left; the others keep
-their weights relative to each other, so no row is dropped or repeated.
+A phase ends when a source has no blocks left; the others keep their weights
+relative to each other, so no row is dropped or repeated.
+
+Each slot depends on those before it.  The driver walks through all slots once,
+but keeps only where each segment of the schedule begins; the executors walk
+through the segments again to write down the slots of their blocks.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.llm.tables import numbered_within
 
 BLOCK_ROWS = 16
-RESOLUTION = 1_000
-#: A schedule up to this size is sent to every executor; a larger one is joined by a shuffle.
+#: Weights are whole numbers out of this; so fine that rounding moves no block of any table.
+RESOLUTION = 1 << 60
+SEGMENT_SLOTS = 65_536
+#: A schedule up to this size is sent to every executor; Spark chooses the join of a larger one.
 BROADCAST_BYTES = 32 << 20
-
-
-class Turn(NamedTuple):
-    """A source's part in one phase: its blocks from ``first_block`` on go to ``first_slot + ...``."""
-
-    first_block: int
-    first_slot: int
-    share: int
-    period: int
-    slots: list[int]
-
-
-def one_period(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in a period of ``sum(shares)`` slots, earliest deadline first."""
-    period = sum(shares.values())
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    waiting = [(0, s) for s in sorted(shares)]
-    ready: list[tuple[int, int, str]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // shares[s]), -shares[s], s))
-        _, _, s = heapq.heappop(ready)
-        slots[s].append(slot)
-        if len(slots[s]) < shares[s]:
-            heapq.heappush(waiting, (len(slots[s]) * period // shares[s], s))
-    return slots
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], resolution: int = RESOLUTION) -> dict[str, list[Turn]]:
-    """Each source's turns, phase after phase, until all ``blocks`` are placed."""
-    total = sum(weights[s] for s in blocks)
-    shares = {s: max(1, round(resolution * weights[s] / total)) for s in blocks}
-    done, left, at = dict.fromkeys(blocks, 0), {s: n for s, n in blocks.items() if n}, 0
-    turns: dict[str, list[Turn]] = {s: [] for s in blocks}
-    while left:
-        now = {s: shares[s] for s in left}
-        period, slots = sum(now.values()), one_period(now)
-        for s in left:
-            turns[s].append(Turn(done[s], at, now[s], period, slots[s]))
-        end = min((n - 1) // now[s] * period + slots[s][(n - 1) % now[s]] + 1 for s, n in left.items())
-        for s in list(left):
-            used = end // period * now[s] + sum(x < end % period for x in slots[s])
-            done[s], left[s] = done[s] + used, left[s] - used
-            if not left[s]:
-                del left[s]
-        at += end
-    return turns
+SLOT_BYTES = 48
+
+
+class State(NamedTuple):
+    """The next slot, the one its phase began at, and the blocks of each source placed before either."""
+
+    at: int
+    since: int
+    done: list[int]
+    first: list[int]
+
+
+def next_slots(blocks: list[int], shares: list[int], state: State, most: int) -> tuple[list[tuple[int, ...]], State]:
+    """Up to ``most`` slots from ``state`` on, as (source, block, release, slot, deadline), and the state after them."""
+    at, since, done, first = state.at, state.since, list(state.done), state.first
+    slots: list[tuple[int, ...]] = []
+    while len(slots) < most and (live := [s for s, n in enumerate(blocks) if done[s] < n]):
+        period = sum(shares[s] for s in live)
+        waiting = [((done[s] - first[s]) * period // shares[s], s) for s in live]
+        heapq.heapify(waiting)
+        ready: list[tuple[int, int, int, int]] = []
+        while len(slots) < most:
+            while waiting and waiting[0][0] <= at - since:
+                release, s = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(done[s] - first[s] + 1) * period // shares[s]), -shares[s], s, release))
+            deadline, _, s, release = heapq.heappop(ready)
+            slots.append((s, done[s], since + release, at, since + deadline))
+            done[s], at = done[s] + 1, at + 1
+            if done[s] == blocks[s]:
+                since, first = at, list(done)
+                break
+            heapq.heappush(waiting, ((done[s] - first[s]) * period // shares[s], s))
+    return slots, State(at, since, done, first)
+
+
+def segments(blocks: list[int], shares: list[int], most: int = SEGMENT_SLOTS) -> Iterator[State]:
+    """The states that the segments of the schedule begin with."""
+    state = State(0, 0, [0] * len(blocks), [0] * len(blocks))
+    while state.at < sum(blocks):
+        yield state
+        _, state = next_slots(blocks, shares, state, most)
 
 
 def mix_sources(df: DataFrame, source_col: str = "source", weights: dict[str, float] | None = None,
@@ -86,7 +85,8 @@ def mix_sources(df: DataFrame, source_col: str = "source", weights: dict[str, fl
     once.  NULL is a source of its own; repeated rows keep places of their own;
     an empty table stays empty.  Columns of these names are replaced.
 
-    Only one count per source reaches the driver.
+    Only one count per source reaches the driver, which then takes a few
+    microseconds for each block.
     """
     spark = df.sparkSession
     given = df.drop("mix_weight", "mix_block", "mix_release", "mix_slot", "mix_deadline", "mix_position", "mix_source")
@@ -96,24 +96,24 @@ def mix_sources(df: DataFrame, source_col: str = "source", weights: dict[str, fl
     counts = {r["mix_source"]: r["n"] for r in keyed.groupBy("mix_source").agg(F.count("*").alias("n")).collect()}
     powers = {s: n ** smoothing for s, n in counts.items()}
     target = {s: (weights or {}).get(s[1:] if s[0] == "=" else None, powers[s] / sum(powers.values())) for s in counts}
-    turns = schedule({s: -(-n // block_rows) for s, n in counts.items()}, target)
     total = sum(target.values())
-    plan = spark.createDataFrame(
-        [(s, target[s] / total, [tuple(t) for t in own]) for s, own in turns.items()],
-        "mix_source string, mix_weight double, turns array<struct<first_block: bigint, first_slot: bigint, "
-        "share: bigint, period: bigint, slots: array<int>>>")
-    if sum(8 * len(t.slots) + 64 for own in turns.values() for t in own) <= BROADCAST_BYTES:
+    sources = sorted(counts)
+    blocks = [-(-counts[s] // block_rows) for s in sources]
+    shares = [max(1, round(RESOLUTION * target[s] / total)) for s in sources]
+    slots = ("mix_release", "mix_slot", "mix_deadline")
+
+    def written_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in batch.to_pylist():
+                source, *numbers = zip(*next_slots(blocks, shares, State(**begin), SEGMENT_SLOTS)[0], strict=True)
+                yield pa.record_batch([pa.array([sources[s] for s in source]), pa.array([target[sources[s]] / total for s in source]),
+                                       *(pa.array(n, pa.int64()) for n in numbers)], ["mix_source", "mix_weight", "mix_block", *slots])
+
+    begins = spark.createDataFrame(list(segments(blocks, shares)), "at bigint, since bigint, done array<bigint>, first array<bigint>")
+    plan = begins.mapInArrow(written_down, "mix_source string, mix_weight double, mix_block bigint, "
+                             "mix_release bigint, mix_slot bigint, mix_deadline bigint")
+    if SLOT_BYTES * sum(blocks) <= BROADCAST_BYTES:
         plan = F.broadcast(plan)
-    block = F.floor(F.col("mix_row") / block_rows)
-    turn, nth = F.col("turn"), F.col("mix_block") - F.col("turn.first_block")
-    slots = {
-        "mix_release": turn["first_slot"] + F.floor(nth * turn["period"] / turn["share"]),
-        "mix_slot": turn["first_slot"] + F.floor(nth / turn["share"]) * turn["period"]
-        + F.get(turn["slots"], (nth % turn["share"]).cast("int")),
-        "mix_deadline": turn["first_slot"] + F.ceil((nth + 1) * turn["period"] / turn["share"]),
-    }
-    placed = (rows.join(plan, "mix_source").withColumn("mix_block", block)
-              .withColumn("turn", F.element_at(F.filter("turns", lambda t: t["first_block"] <= F.col("mix_block")), -1))
-              .withColumns(slots)
+    placed = (rows.withColumn("mix_block", F.floor(F.col("mix_row") / block_rows)).join(plan, ["mix_source", "mix_block"])
               .withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("mix_row") % block_rows))
     return placed.select(*given.columns, "mix_weight", "mix_block", *slots, "mix_position")

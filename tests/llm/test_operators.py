@@ -33,12 +33,28 @@ def test_mixing_keeps_every_row_and_stays_within_a_block(spark):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_one_period_never_is_a_block_off():
-    shares = {"a": 50, "b": 31, "c": 12, "d": 7}
-    slots = source_mixing.one_period(shares)
-    for s, own in slots.items():
-        had = np.searchsorted(own, np.arange(1, 101), side="left")
-        assert len(own) == shares[s] and (abs(had - np.arange(1, 101) * shares[s] / 100) < 1).all()
+def test_a_long_mixture_never_is_a_block_off_its_target(spark):
+    rows = spark.range(17_000).selectExpr("'s0' AS source").unionAll(
+        spark.range(19 * 1_800).selectExpr("concat('s', 1 + id % 19) AS source"))
+    out = source_mixing.mix_sources(rows).toPandas()
+    blocks = out.drop_duplicates(["source", "mix_block"])
+    assert len(out) == 51_200 and sorted(blocks.mix_slot) == list(range(len(blocks)))
+    phase = np.arange(1, blocks.groupby("source").mix_slot.max().min() + 2)
+    for _, own in blocks.groupby("source"):
+        had = np.searchsorted(np.sort(own.mix_slot), phase, side="left")
+        assert (abs(had - phase * own.mix_weight.iloc[0]) < 1).all()
+
+
+def test_no_schedule_is_a_block_off_wherever_it_is_cut():
+    for shares in ([50, 31, 12, 7], [99_989, 10, 1]):
+        total, blocks = sum(shares), [10 * n for n in shares]
+        begins = list(source_mixing.segments(blocks, shares, 999))[:101]
+        slots = [x for b in begins for x in source_mixing.next_slots(blocks, shares, b, 999)[0]]
+        assert slots == source_mixing.next_slots(blocks, shares, begins[0], len(slots))[0]
+        for s, share in enumerate(shares):
+            at = np.arange(1, min(len(slots), 10 * total) + 1)
+            had = np.searchsorted([x[3] for x in slots if x[0] == s], at, side="left")
+            assert (abs(had - at * share / total) < 1).all()
 
 
 def test_chats_read_back_exactly(spark):
