@@ -25,10 +25,11 @@ TRAINING_PAGES = 1_000
 #: Blocks (padding included) that go through the network together.
 BATCH_BLOCKS = 16_384
 
-#: Tags that stay within a block, that hold no content, and whose content is no text.
+#: Tags that stay within a block, that hold no content, whose content is no text, and those of them that hold no tags.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TEXT = ("script", "style", "noscript", "template", "textarea", "title", "svg", "select", "iframe")
+RAW_TEXT = ("script", "style", "textarea", "title")
 
 #: Containers of an article's text, and of what surrounds it, with typical class names.
 MAIN = ("article", "main", "article.post", "div.content", "div.article-body", "div.post-content", "div.entry", "section.story", "div#main", "div.text", "div")
@@ -50,12 +51,40 @@ class Block(NamedTuple):
     link_chars: int
 
 
+def _after_raw(page: str, tag: str, at: int) -> int:
+    """Where the content from ``at`` on and its end tag are over: at the end of the page if there is no end tag."""
+    end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+    return end.end() if end else len(page)
+
+
+def _hidden_ends(page: str, at: int) -> dict[int, int]:
+    """Where elements of ``HIDDEN_TEXT`` that may hold tags end, by where their content begins.
+
+    Those without an end tag of their own, such as a self-closed ``svg``, are left out.
+    """
+    begun: dict[str, list[int]] = {tag: [] for tag in HIDDEN_TEXT}
+    ends = {}
+    while m := _TAG.search(page, at):
+        at, tag = m.end(), (m[2] or "").lower()
+        if tag not in begun:
+            continue
+        if m[1]:
+            if begun[tag]:
+                ends[begun[tag].pop()] = at
+        elif tag in RAW_TEXT:
+            at = _after_raw(page, tag, at)
+        elif tag != "svg" or not m[3].endswith("/"):
+            begun[tag].append(at)
+    return ends
+
+
 def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page in order, white space and character references resolved."""
     page, found, parts, at = page or "", [], [], 0
     stack: list[tuple[str, tuple[str, ...]]] = []
     path: tuple[str, ...] = ()
     links = 0
+    hidden_ends: dict[int, int] | None = None
 
     def text(raw: str) -> None:
         nonlocal path, links
@@ -86,9 +115,12 @@ def blocks_of(page: str | None) -> list[Block]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
+        elif tag in RAW_TEXT:
+            at = _after_raw(page, tag, at)
         elif tag in HIDDEN_TEXT:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if hidden_ends is None:
+                hidden_ends = _hidden_ends(page, m.start())
+            at = hidden_ends.get(at, at)
         elif tag not in VOID and not m[3].endswith("/"):
             if tag not in INLINE:
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p"):

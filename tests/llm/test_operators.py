@@ -149,6 +149,16 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert out[1:3] == ["", ""]
 
 
+@pytest.mark.parametrize("tag", ['<svg class="icon"/>', "<select>", "<noscript>", "<template>", "<svg><g><svg>x</svg>x</g></svg>"])
+def test_a_hidden_element_hides_only_its_own_content(tag):
+    # Made-up pages.
+    page = f"<p>One.</p>{tag}<p>Two.</p>"
+    assert [b.text for b in page_text.blocks_of(page)] == ["One.", "Two."]
+    name = re.match(r"<(\w+)", tag)[1]
+    closed = f"{page}<{name}>hidden<!-- <{name}> --></{name}><p>Three.</p><script>if (a<b) {{}}"
+    assert [b.text for b in page_text.blocks_of(closed)] == ["One.", "Two.", "Three."]
+
+
 def test_quality_counts(spark):
     text = "the cat sat on a mat with the dog\nthe cat sat on a mat with the dog\n#x # " + " ".join(WORDS)
     out = quality_rules.judge_quality(spark.createDataFrame([(text,), (None,)], "text string").coalesce(1)).collect()
