@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: Trigrams are hashed to this many features.
 FEATURES = 1 << 16
-#: Labelled rows that the model is fitted on, about.
-TRAINING_ROWS = 5_000
+#: Distinct texts of each language that the model is fitted on, about.
+TRAINING_TEXTS = 5_000
+#: Texts are drawn by their hash modulo this.
+HASH_RANGE = 1 << 40
 #: What a switch of language costs, in nats.
 SWITCH_PENALTY = 12.0
 #: A script belongs to a language from this share of its letters on.
@@ -96,17 +98,21 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([lang] * len(used)), pa.array(used, pa.int32()), pa.array(total[used])], ["lang", "feature", "n"])
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> Model:
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = TRAINING_TEXTS) -> Model:
     """A model of the languages in ``labelled``.
 
-    At most about ``rows`` rows are used, chosen by a hash of the text; rows
-    with a NULL text or language are not.  The counts that reach the driver
-    are bounded by ``FEATURES`` per language.  Without rows, the model knows
-    no language.
+    Of each language at most about ``texts`` distinct texts are used, chosen by
+    a hash, so a rare language is learned from all it has and copies count
+    once.  Rows with a NULL text or language are not used.  The counts that
+    reach the driver are bounded by ``FEATURES`` per language.  Without rows,
+    the model knows no language.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, rows / max(1, usable.select("lang").count()))
-    chosen = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    hashed = usable.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("distinct_texts"))
+    drawn = F.pmod("hash", F.lit(HASH_RANGE)) < F.lit(texts * HASH_RANGE) / F.col("distinct_texts")
+    chosen = (hashed.join(F.broadcast(sizes), "lang").filter(drawn)
+              .groupBy("lang", "hash").agg(F.first("text").alias("text")).select("text", "lang"))
     counts = (chosen.mapInArrow(_counted, "lang string, feature int, n bigint")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())

@@ -78,6 +78,16 @@ def test_language_spans_follow_a_switch(spark):
     assert [o["lang"] for o in out[1:3]] == ["und", "und"] and out[3]["lang"] in ("de", "en")
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    # Made-up texts.
+    common = spark.range(20_000).selectExpr("concat('the word ', translate(id, '0123456789', 'abcdefghij')) AS text", "'en' AS lang")
+    docs = common.unionAll(spark.createDataFrame([("ein seltenes wort", "de")], "text string, lang string"))
+    model = language_spans.fit(docs, texts=200)
+    assert model.languages == ["de", "en"]
+    copied = language_spans.fit(docs.unionAll(docs).unionAll(docs.filter("lang = 'de'")), texts=200)
+    assert (copied.scores == model.scores).all()
+
+
 def test_the_language_path_is_the_best(spark):
     r = np.random.default_rng(1)
     for _ in range(60):
