@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import byte_bpe, language_spans, page_text, quality_rules, set_join, shard_tree, source_mixing, token_counts
+from tempora.llm import (byte_bpe, language_spans, packing, page_text, quality_rules, set_join, shard_tree, source_mixing,
+                         token_alignment, token_counts)
+from tempora.llm.subwords import byte_ranks, vocabulary_path
 from tempora.llm.tables import numbered_within
 
 SHARDS = 40
@@ -75,3 +77,22 @@ def documents_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     both = shard_tree.assign_shards(sharded, "doc_id", shard_tree.grown(tree), "grown_shard")
     return (numbered_within(both, "shard", "slot", "shards")
             .select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), "grown_shard"))
+
+
+def documents_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in each document."""
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokenizers(docs, byte_ranks(vocabulary_path("byte_bpe_50k.json")), model)
+    groups = F.col("alignment.groups")
+    return aligned.select("doc_id", *(f"alignment.{m}" for m in token_alignment.MEASURES),
+                          F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))
+
+
+def documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each stretch of each document lies when all are packed into sequences of 2,048 tokens."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, byte_ranks(vocabulary_path("byte_bpe_50k.json"))).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"), F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
