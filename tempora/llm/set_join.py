@@ -111,9 +111,10 @@ class Plan(NamedTuple):
                 sums = np.zeros(parts, np.uint64)
                 np.add.at(sums, (s % np.uint64(parts)).astype(np.int64), told)
                 lists = _mixed(sums + (np.arange(parts, dtype=np.uint64) + np.uint64(k << 32)) * _ODD[2])
-                # Similar sets agree on a part that has n-grams, unless both have too few such parts.
-                filled = sums != 0
-                keys.append(lists[filled] if filled.sum() > self.most_apart(k) else lists)
+                # One more part than similar sets can differ in is enough.  If each set takes its fullest parts,
+                # the fullest part that both agree on is among those of both.
+                filled = np.bincount((s % np.uint64(parts)).astype(np.int64), minlength=parts)
+                keys.append(lists[np.lexsort((lists, filled))[-self.most_apart(k) - 1:]])
         return np.concatenate(keys)
 
 
@@ -225,11 +226,36 @@ def _close_members(percent: int):
     return out
 
 
-def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-    both = with_a.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-    return both.mapInArrow(_similar(percent), "a bigint, b bigint")
+def _alike(percent: int):
+    """Pairs whose sizes and sketches do not rule out that their sets are similar."""
+    def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
+            size_a, size_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
+            apart = (size_a + size_b) * (100 - percent) // (100 + percent)
+            ok = (abs(size_a - size_b) <= apart) & (np.bitwise_count(x ^ y).sum(1) <= apart)
+            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(ok))
+    return out
+
+
+def _side(of: DataFrame, name: str) -> DataFrame:
+    """``of`` with its node called ``name``, and the other columns after it."""
+    return of.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in of.columns if c != "node"))
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar.
+
+    The sets are made again from the texts: from one text for each, or those without an id.
+    """
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    first = rows.filter("node is not null and id is not null").groupBy("node").agg(F.min("id").alias("id"))
+    wanted = written(first.join(met, "node").select("id").distinct(), "compared")
+    wanted = F.broadcast(wanted) if wanted.count() * 16 <= BROADCAST_BYTES else wanted
+    needed = texts.join(wanted, "id", "left_semi").unionByName(texts.filter("id is null")).select("text")
+    sets = written(needed.mapInArrow(_sets("text", words), "node bigint, set binary"), "ngrams").dropDuplicates(["node"])
+    both = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
+    return written(both.mapInArrow(_similar(percent), "a bigint, b bigint"), "links")
 
 
 def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -260,16 +286,10 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     stars = long.select("node", F.explode(F.array("low", "high")).alias("hub")).filter("node <> hub")
     pairs = (lists.select(F.col("low").alias("a"), F.col("high").alias("b"))
              .unionByName(stars.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))))
-    pairs = written(pairs.distinct(), "pairs")
-
-    # The sets to compare are made again from the texts: one text for each, or those without an id.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(long.select("node")).distinct()
-    first = rows.filter("node is not null and id is not null").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = written(first.join(met, "node").select("id").distinct(), "compared")
-    wanted = F.broadcast(wanted) if wanted.count() * 16 <= BROADCAST_BYTES else wanted
-    texts = given.join(wanted, "id", "left_semi").unionByName(given.filter("id is null")).select("text")
-    sets = written(texts.mapInArrow(_sets("text", words), "node bigint, set binary"), "ngrams")
-    links = written(_checked(pairs, sets, percent), "links")
+    sketches = written(rows.filter("sketch is not null").groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")), "sketches")
+    alike = pairs.distinct().join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b")
+    pairs = written(alike.mapInArrow(_alike(percent), "a bigint, b bigint"), "pairs")
+    links = _similar_pairs(pairs, given, rows, words, percent)
     known = components(links)
 
     # Members that still are not connected are compared in blocks; lists with the same members count once.
@@ -278,8 +298,7 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
                                        F.bit_xor(F.xxhash64("node")).alias("all"))
              .filter("x < y").groupBy("all", "members").agg(F.min("key").alias("key"))
              .select("key", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    sketches = rows.filter("sketch is not null").groupBy("node").agg(F.first("sketch").alias("sketch"))
-    blocks = (placed.join(split, "key").join(sketches, "node")
+    blocks = (placed.join(split, "key").join(sketches.drop("size"), "node")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("key", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
@@ -287,9 +306,9 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     groups = ["key", "block_a", "block_b"]
     apart = (blocks.repartition(*groups).sortWithinPartitions(*groups)
              .mapInArrow(_close_members(percent), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti"))
-    late = written(_checked(apart, sets, percent), "links")
-    if not late.isEmpty():
-        known = components(links.unionByName(late))
+    apart = written(apart, "pairs")
+    if not apart.isEmpty():
+        known = components(links.unionByName(_similar_pairs(apart, given, rows, words, percent)))
 
     grouped = rows.select("id", "node", "size").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("id").alias("component_id")).filter("component is not null")
