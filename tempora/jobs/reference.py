@@ -91,6 +91,10 @@ def vault_flows(flow_feed: DataFrame) -> DataFrame:
     versions = version_history(rows, ["security_id", "flow_date"],
                                [F.col("arrived_at"), F.col("source_file"),
                                 *[F.col(c).asc_nulls_last() for c in FLOW_VALUES]], FLOW_VALUES)
+    return with_net_flows(versions)
+
+
+def with_net_flows(versions: DataFrame) -> DataFrame:
     return net_flows(versions).select("security_id", "flow_date", *FLOW_VALUES, "net_fii_flow", "net_dii_flow",
                                       "valid_from", "valid_to", "is_current")
 
@@ -114,7 +118,12 @@ def upsert_vault_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_institutional_flows(flow_feed: DataFrame, security_master: DataFrame, start: str, end: str) -> DataFrame:
-    current = vault_flows(flow_feed).filter(F.col("is_current") & F.col("flow_date").between(
+    return flow_fact_of(vault_flows(flow_feed), security_master, start, end)
+
+
+def flow_fact_of(vault: DataFrame, security_master: DataFrame, start: str, end: str) -> DataFrame:
+    """The flow fact of the current versions in a vault."""
+    current = vault.filter(F.col("is_current") & F.col("flow_date").between(
         date_lit(start), date_lit(end)))
     rows = with_current_attrs(current, security_master, ["security_key"])
     return rows.select("security_id", "flow_date", "security_key", "net_fii_flow", "net_dii_flow",

@@ -21,6 +21,8 @@ from tempora.plans.prices import current_securities
 from tempora.sources.tables import FINANCIAL_MEASURES, TRACKED_FINANCIALS
 
 STATEMENT_KEY = ["security_id", "reporting_period_end", "publication_date"]
+# What a vault version takes from the row that opened it, besides the tracked measures.
+CARRIED = [*(m for m in FINANCIAL_MEASURES if m not in TRACKED_FINANCIALS), "shares_outstanding", "hash_diff", "source_file"]
 FACT_MEASURES = ["revenue", "gross_profit", "ebitda", "ebit", "net_income", "total_assets",
                  "total_liabilities", "total_equity"]
 
@@ -46,10 +48,8 @@ def vault_financials(financial_feed: DataFrame) -> DataFrame:
     measure, the share count and the lineage of the opening row are carried.
     """
     rows = keyed_statements(financial_feed)
-    carry = [m for m in FINANCIAL_MEASURES if m not in TRACKED_FINANCIALS] + [
-        "shares_outstanding", "hash_diff", "source_file"]
     return version_history(rows, STATEMENT_KEY, [F.col("arrived_at"), F.col("source_file"), F.col("hash_diff")],
-                           TRACKED_FINANCIALS, "arrived_at", carry)
+                           TRACKED_FINANCIALS, "arrived_at", CARRIED)
 
 
 def current_statements(vault: DataFrame) -> DataFrame:

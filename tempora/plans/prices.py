@@ -109,7 +109,11 @@ def adjust_prices(known: DataFrame, factors: DataFrame) -> DataFrame:
     OHLC are multiplied by the factor; volume is divided by it and rounded
     half away from zero.  Rows keep the raw close as ``unadjusted_close``.
     """
-    steps = factor_steps(factors)
+    return adjust_by_steps(known, factor_steps(factors))
+
+
+def adjust_by_steps(known: DataFrame, steps: DataFrame) -> DataFrame:
+    """:func:`adjust_prices` with the cumulative factors of :func:`factor_steps`."""
     joined = asof_join(known, steps, ["security_id"], "price_date", "_from",
                        rank=["_from"], payload=["cumulative_factor"])
     f = F.coalesce(F.col("cumulative_factor"), F.lit(1.0))
