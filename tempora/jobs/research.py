@@ -21,7 +21,7 @@ from tempora.jobs.statements import statements_known_at_prices
 from tempora.operators.asof import asof_join, asof_steps
 from tempora.operators.keys import first_per_key
 from tempora.plans import financials as fin
-from tempora.plans import prices
+from tempora.plans import backtest, corrections, prices
 from tempora.plans.marts import RETURN_HORIZONS, by_security, latest_row_per_security, market_cap_rankings, with_current_attrs
 from tempora.plans.securities import current_members
 
@@ -327,6 +327,21 @@ def point_in_time_screen_backtest(spark: SparkSession, data_dir: str, min_roe: f
         FROM m WHERE forward_1m IS NOT NULL GROUP BY month_start""", rows=with_fund)
 
 
+def stock_screen_backtest_by_sector(spark: SparkSession, data_dir: str, first: str = backtest.FIRST_MONTH,
+                                    last: str = backtest.LAST_MONTH) -> DataFrame:
+    """Each month end and sector: the picks of a momentum and profitability screen on data known then, their turnover and next return."""
+    wh = Warehouse(spark, data_dir)
+    f = wh.feeds
+    return backtest.by_sector(backtest.screened_months(f.price_feed, f.corporate_action_feed, f.security_master, f.financial_feed, wh.factors,
+                                                       first, last), last)
+
+
+def late_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each late price correction changes in returns and sector changes that were already published."""
+    wh = Warehouse(spark, data_dir)
+    return corrections.correction_impact(wh.feeds.price_feed, wh.known_prices, wh.factors, wh.price_fact, wh.feeds.security_master)
+
+
 def _known_by_day(macro: DataFrame, indicator: str, start: str, end: str) -> DataFrame:
     """(day, value): the latest print of ``indicator`` that was public on each day of the range."""
     prints = macro.filter((F.col("indicator_name") == indicator) & F.col("indicator_value").isNotNull()
