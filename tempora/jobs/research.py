@@ -297,34 +297,20 @@ def analyst_sql_as_of(spark: SparkSession, data_dir: str, query: str = DEFAULT_A
     return spark.sql(query)
 
 
-def point_in_time_screen_backtest(spark: SparkSession, data_dir: str, min_roe: float = 0.0) -> DataFrame:
-    """Each month end, pick securities with positive six-month momentum and ROE above ``min_roe`` on the
-    statements published by then; score picks by the next month's return against all securities.
-
-    Month-end closes come from each security's last fact row of the month, so
-    momentum and forward returns are ratios of adjusted closes; statements
-    are attached with the as-of join on publication date.
-    """
+def point_in_time_screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month end and index: the members of then, those that a momentum and profitability screen picked on data
+    known then, and the mean next-month return of either."""
     wh = Warehouse(spark, data_dir)
-    month_close = (wh.price_fact.groupBy("security_id", F.trunc("price_date", "month").alias("month_start"))
-                   .agg(F.max_by("close_price", "price_date").alias("close"), F.max("price_date").alias("as_of")))
-    stmts = fin.keyed_statements(wh.feeds.financial_feed).withColumn(
-        "roe", F.when(F.col("total_equity") > 0, F.col("net_income").cast("double")
-                      / F.col("total_equity").cast("double") * 100))
-    with_fund = asof_join(month_close, stmts, ["security_id"], "as_of", "publication_date",
-                          rank=["reporting_period_end", "publication_date", "arrived_at", "source_file"],
-                          payload=["roe"])
-    return spark.sql(f"""
-        WITH m AS (
-            SELECT *, try_divide(close, lag(close, 6) OVER (PARTITION BY security_id ORDER BY month_start)) - 1 AS momentum_6m,
-                   try_divide(lead(close) OVER (PARTITION BY security_id ORDER BY month_start), close) - 1 AS forward_1m
-            FROM {{rows}})
-        SELECT month_start, count_if(momentum_6m > 0 AND roe > {float(min_roe)}) AS picks,
-               avg(CASE WHEN momentum_6m > 0 AND roe > {float(min_roe)} THEN forward_1m END) AS picks_forward_return,
-               avg(forward_1m) AS universe_forward_return,
-               avg(CASE WHEN momentum_6m > 0 AND roe > {float(min_roe)} THEN forward_1m END) - avg(forward_1m)
-                   AS excess_return
-        FROM m WHERE forward_1m IS NOT NULL GROUP BY month_start""", rows=with_fund)
+    f = wh.feeds
+    screened = backtest.screened_months(f.price_feed, f.corporate_action_feed, f.security_master, f.financial_feed, wh.factors)
+    first, last = F.trunc(F.greatest("effective_date", date_lit(backtest.FIRST_MONTH)), "month"), F.coalesce("exit_date", date_lit(backtest.LAST_MONTH))
+    members = (f.index_membership.filter(first <= last)
+               .withColumn("month_end", F.explode(F.sequence(first, last, F.expr("interval 1 month")))).withColumn("month_end", F.last_day("month_end"))
+               .filter(active_at("effective_date", "exit_date", F.col("month_end"))).select("index_name", "security_id", "month_end").distinct())
+    picked = F.avg(F.when(F.col("picked"), F.col("next_return")))
+    return members.join(screened, ["security_id", "month_end"]).groupBy("month_end", "index_name").agg(
+        F.count("*").alias("members"), F.count_if("picked").alias("picks"), picked.alias("picks_next_return"),
+        F.avg("next_return").alias("members_next_return"), (picked - F.avg("next_return")).alias("excess_return"))
 
 
 def stock_screen_backtest_by_sector(spark: SparkSession, data_dir: str, first: str = backtest.FIRST_MONTH,

@@ -37,6 +37,7 @@ class Change:
         self.store, self.started = store, dt.datetime.now()
         self.parts = {name: dict(parts) for name, parts in store.parts.items()}
         self.schemas, self.positions, self.log = dict(store.schemas), dict(store.positions), []
+        self.batches = dict(store.batches)
 
     def table(self, name: str, parts: list[str] | None = None) -> DataFrame | None:
         """The table as this run has changed it so far, or only some of its parts; None if it never was written."""
@@ -49,7 +50,7 @@ class Change:
         """
         folder = f"{self.store.root}/data/{name}/{uuid.uuid4().hex[:12]}"
         kept = rows.drop(part)
-        (rows.withColumn("_part", F.coalesce(F.col(part).cast("string"), F.lit("none"))).select(*kept.columns, "_part")
+        (rows.select(*kept.columns, F.coalesce(F.col(part).cast("string"), F.lit("none")).alias("_part"))
          .repartition("_part", *kept.columns[:1]).write.partitionBy("_part").parquet(folder))
         self.schemas[name] = kept.schema.json()
         written = self.store.spark.read.schema(kept.schema.add("_part", "string")).parquet(folder)
@@ -70,6 +71,7 @@ class Change:
         entries = [("part", name, part, p.path, p.rows, None) for name, parts in self.parts.items() for part, p in parts.items()]
         entries += [("schema", name, None, schema, None, None) for name, schema in self.schemas.items()]
         entries += [("position", feed, None, None, None, at.isoformat()) for feed, at in self.positions.items()]
+        entries += [("batch", stream, None, None, batch, None) for stream, batch in self.batches.items()]
         entries += [("log", name, status, self.started.isoformat(), rows, now) for name, status, rows in self.log]
         number = self.store.number + 1
         self.store.spark.createDataFrame(entries, _ENTRY).coalesce(1).write.json(f"{self.store.root}/states/number={number}")
@@ -101,6 +103,8 @@ class StateStore:
             if e["kind"] == "part":
                 self.parts.setdefault(e["name"], {})[e["part"]] = Part(e["value"], e["rows"])
         self.schemas = {e["name"]: e["value"] for e in entries if e["kind"] == "schema"}
+        #: The last batch of each stream that the state holds.
+        self.batches = {e["name"]: e["rows"] for e in entries if e["kind"] == "batch"}
         self.positions = {e["name"]: dt.datetime.fromisoformat(e["at"]) for e in entries if e["kind"] == "position"}
 
     def read(self, tables: dict[str, dict[str, Part]], schemas: dict[str, str], name: str, parts: list[str] | None) -> DataFrame | None:

@@ -16,16 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.jobs.quality import price_file_verdicts
-from tempora.jobs.reference import vault_prices
-from tempora.operators.versioning import merge_versions
 from tempora.sources.store import TableStore
 from tempora.sources.tables import ddl
 
-PRICE_KEY = ["security_id", "price_date"]
-PRICE_TRACKED = ["open", "high", "low", "close", "volume"]
-PRICE_ORDER = ["arrived_at", "source_file", "close", "volume", "open", "high", "low"]
-
-
 def file_stream(spark: SparkSession, folder: str, feed: str, max_files: int | None = None,
                 archive_dir: str | None = None) -> DataFrame:
     reader = spark.readStream.schema(ddl(feed)).format("parquet")
@@ -80,50 +73,16 @@ def record_processed_files(spark: SparkSession, landing: str, feed: str, run: in
          .write.mode("overwrite").parquet(store.path(f"control/processed_files/feed={feed}/batch_id={batch_id}")))
 
     run_to_end(file_stream(spark, landing, table, archive_dir=archive_dir), handle, checkpoint)
+    if archive_dir:
+        # Spark archives the files of a batch when the next one starts, so an empty file closes the last one.
+        spark.createDataFrame([], ddl(table)).write.mode("append").parquet(landing)
+        run_to_end(file_stream(spark, landing, table, archive_dir=archive_dir), handle, checkpoint)
 
 
 def processed_files(spark: SparkSession, store: TableStore) -> DataFrame:
     return store.read("control/processed_files").select("source_file", "feed", "rows", "run")
 
 
-def stream_price_vault(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-                       max_files: int | None = None) -> DataFrame:
-    """Maintain the price vault as files arrive: each micro-batch is merged into the previous version.
-
-    Versions are stored per batch id with a pointer naming the batch and its
-    parent; a replayed batch merges into the parent again, so it neither
-    loses nor repeats a version.
-    """
-    pointer = store.path("integration/stream_vault_prices/_pointer")
-
-    def current() -> tuple[int, str | None, str | None]:
-        try:
-            row = spark.read.json(pointer).first()
-        except Exception:
-            return -1, None, None
-        fields = row.asDict()
-        return fields["batch_id"], fields["path"], fields.get("parent")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        last_id, last_path, last_parent = current()
-        base_path = last_parent if last_id >= batch_id else last_path
-        rows = batch.filter(F.col("security_id").isNotNull() & F.col("price_date").isNotNull())
-        if base_path is None:
-            merged = vault_prices(rows)
-        else:
-            base = session.read.parquet(base_path)
-            merged = merge_versions(base, rows, PRICE_KEY, [F.col(c) for c in PRICE_ORDER], PRICE_TRACKED)
-        target = store.path(f"integration/stream_vault_prices/batch_id={batch_id}")
-        merged.write.mode("overwrite").parquet(target)
-        (session.createDataFrame([(batch_id, target, base_path)], "batch_id long, path string, parent string")
-         .coalesce(1).write.mode("overwrite").json(pointer))
-
-    run_to_end(file_stream(spark, landing, "price_feed", max_files), handle, checkpoint)
-    _, path, _ = current()
-    return spark.read.parquet(path)
-
-
 # Threshold alarms ------------------------------------------------------------------------
 
 # Alarm rules: statistic, window minutes, comparison, threshold, consecutive windows.
