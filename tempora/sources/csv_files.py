@@ -38,7 +38,8 @@ def read_csv_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 def load_csv_feed(spark: SparkSession, folder: str, feed: str, store: TableStore) -> DataFrame:
     """Write well-formed rows to ``staging/<feed>`` and the others to ``quarantine/<feed>_csv``; counts by file.
 
-    Returns (feed, source_file, loaded_rows, rejected_rows).
+    Returns (feed, source_file, loaded_rows, rejected_rows).  A row's file is its
+    ``source_file`` if the feed has that field, else the file it was read from.
     """
     rows = read_csv_feed(spark, folder, feed)
     header = [c for c in rows.columns if c not in (RAW, "file")]
@@ -49,8 +50,9 @@ def load_csv_feed(spark: SparkSession, folder: str, feed: str, store: TableStore
 
     text = ", ".join(f"`{c}` string" for c in header)
     faults = F.concat_ws("; ", *(_fault(c, k) for c, k in SCHEMAS[feed] if c in header and k != "string"))
+    name = F.coalesce("source_file", "file") if "source_file" in header else F.col("file")
     rejected = (parsed.filter(F.col(RAW).isNotNull()).withColumn("_given", F.from_csv(RAW, text, {k: v for k, v in FORMAT.items() if k != "header"}))
-                .select("file", F.col(RAW).alias("raw_text"), F.coalesce(F.nullif(faults, F.lit("")), F.lit("wrong number of fields")).alias("reason")))
+                .select(name.alias("file"), F.col(RAW).alias("raw_text"), F.coalesce(F.nullif(faults, F.lit("")), F.lit("wrong number of fields")).alias("reason")))
     store.append(rejected, f"quarantine/{feed}_csv")
-    return parsed.groupBy(F.lit(feed).alias("feed"), F.col("file").alias("source_file")).agg(
+    return parsed.groupBy(F.lit(feed).alias("feed"), name.alias("source_file")).agg(
         F.count_if(F.col(RAW).isNull()).alias("loaded_rows"), F.count_if(F.col(RAW).isNotNull()).alias("rejected_rows"))
