@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -41,10 +42,59 @@ OTHER = (
     "div#comments", "div.share", "div.social", "div.tags",
 )
 
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_OPEN = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_VALUE = re.compile(r""">|=\s*(["'])""")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+#: Of the elements around a block, so many of the innermost tell it.
+PATH_ELEMENTS = 64
+
+
+class Tag(NamedTuple):
+    """A tag, or a comment or declaration, which has no name."""
+
+    start: int
+    end: int
+    closing: bool
+    name: str
+    attributes: str
+
+
+class Tags:
+    """Finds the tags of a page, in time linear in its length.
+
+    A quote begins a value only after an equals sign.  Once a quoted value turns
+    out to have no end, tags end at their first ``>``.  What looks like a tag but
+    never ends is text.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.page, self.quotes = page, True
+
+    def _end(self, at: int) -> int:
+        """Where the tag whose attributes begin at ``at`` is over; 0 if it never is."""
+        first = at
+        while self.quotes and (m := _VALUE.search(self.page, at)):
+            if not m[1]:
+                return m.end()
+            if (close := self.page.find(m[1], m.end())) < 0:
+                break
+            at = close + 1
+        self.quotes = False
+        return self.page.find(">", first) + 1
+
+    def after(self, at: int) -> Tag | None:
+        """The first tag from ``at`` on."""
+        if not (m := _OPEN.search(self.page, at)):
+            return None
+        if m[1]:
+            end = self.page.find("-->", m.end())
+            return Tag(m.start(), end + 3 if end >= 0 else len(self.page), False, "", "")
+        end = self._end(m.end()) if m[3] else self.page.find(">", m.end()) + 1
+        return Tag(m.start(), end, bool(m[2]), (m[3] or "").lower(), self.page[m.end():end - 1]) if end else None
+
+
 class Block(NamedTuple):
     text: str
     path: tuple[str, ...]
@@ -63,17 +113,17 @@ def _hidden_ends(page: str, at: int) -> dict[int, int]:
     Those without an end tag of their own, such as a self-closed ``svg``, are left out.
     """
     begun: dict[str, list[int]] = {tag: [] for tag in HIDDEN_TEXT}
-    ends = {}
-    while m := _TAG.search(page, at):
-        at, tag = m.end(), (m[2] or "").lower()
+    ends, tags = {}, Tags(page)
+    while m := tags.after(at):
+        at, tag = m.end, m.name
         if tag not in begun:
             continue
-        if m[1]:
+        if m.closing:
             if begun[tag]:
                 ends[begun[tag].pop()] = at
         elif tag in RAW_TEXT:
             at = _after_raw(page, tag, at)
-        elif tag != "svg" or not m[3].endswith("/"):
+        elif tag != "svg" or not m.attributes.endswith("/"):
             begun[tag].append(at)
     return ends
 
@@ -85,14 +135,16 @@ def blocks_of(page: str | None) -> list[Block]:
     path: tuple[str, ...] = ()
     links = 0
     hidden_ends: dict[int, int] | None = None
+    opened: Counter = Counter()  # open elements by tag
+    tags = Tags(page)
 
     def text(raw: str) -> None:
         nonlocal path, links
         if raw:
             if not parts or not path:
-                path = tuple(name for _, names in stack for name in names)
+                path = tuple(name for _, names in stack[-PATH_ELEMENTS:] for name in names)
             parts.append(html.unescape(raw))
-            links += len(raw) * any(tag == "a" for tag, _ in stack)
+            links += len(raw) * (opened["a"] > 0)
 
     def close() -> None:
         nonlocal path, links
@@ -101,32 +153,34 @@ def blocks_of(page: str | None) -> list[Block]:
         parts.clear()
         path, links = (), 0
 
-    while m := _TAG.search(page, at):
-        text(page[at:m.start()])
-        at = m.end()
-        if not m[2]:
+    while m := tags.after(at):
+        text(page[at:m.start])
+        at, tag = m.end, m.name
+        if not tag:
             continue
-        tag = m[2].lower()
         if tag == "br":
             parts.append(" ")
         if tag not in INLINE:
             close()
-        if m[1]:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+        if m.closing:
+            while opened[tag]:
+                top = stack.pop()[0]
+                opened[top] -= 1
+                if top == tag:
+                    break
         elif tag in RAW_TEXT:
             at = _after_raw(page, tag, at)
         elif tag in HIDDEN_TEXT:
             if hidden_ends is None:
-                hidden_ends = _hidden_ends(page, m.start())
+                hidden_ends = _hidden_ends(page, m.start)
             at = hidden_ends.get(at, at)
-        elif tag not in VOID and not m[3].endswith("/"):
+        elif tag not in VOID and not m.attributes.endswith("/"):
             if tag not in INLINE:
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p"):
-                    stack.pop()
-            names = [n.lower() for got in _NAMES.findall(m[3]) for n in re.split(r"[\W_]+", "".join(got)) if n]
+                    opened[stack.pop()[0]] -= 1
+            names = [n.lower() for got in _NAMES.findall(m.attributes) for n in re.split(r"[\W_]+", "".join(got)) if n]
             stack.append((tag, (f"<{tag}>", *names)))
+            opened[tag] += 1
     text(page[at:])
     close()
     return found
@@ -291,7 +345,7 @@ def main_text(df: DataFrame, labeller: Labeller, html_col: str = "html", text_co
     """``df`` with the main text of each whole page, one line per block.
 
     NULL, empty and text-free pages have an empty text.  Repeated rows get the
-    same text.  A column named like ``text_col`` is replaced.
+    same text.  A column named like ``text_col`` is replaced; an empty table stays empty.
     """
     shared = df.sparkSession.sparkContext.broadcast(labeller)
 
