@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose distinct words are gathered before they are sent out.
 BLOCK_CHARS = 16_000_000
-#: Groups that all distinct words are dealt to by hash.
+#: Groups that all distinct words are dealt to by hash, at least; more if the session shuffles into more partitions.
 WORD_GROUPS = 512
 #: Distinct words of a group whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 2_000_000
@@ -81,6 +82,11 @@ class _Block:
         return number, np.array(flat, np.int32), np.array(starts, np.int64)
 
 
+def _told(words: dict[str, int]) -> int:
+    """A number by which both readings of a block tell whether they found the same words."""
+    return xxhash.xxh3_64_intdigest("\n".join(words).encode()) >> 1
+
+
 def _gather(flat: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """The stretches ``flat[starts[p]:starts[p + 1]]`` of all picks, one after the other."""
     sizes = starts[picks + 1] - starts[picks]
@@ -117,11 +123,12 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
     return sizes, raw[4 + sizes.nbytes:]
 
 
-def _words_out(text_col: str):
+def _words_out(text_col: str, groups: int):
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, block, _ in _blocks(batches, text_col):
-            words = list(block.words()[0])
-            group = np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words)) % WORD_GROUPS
+            found = block.words()[0]
+            words = list(found)
+            group = np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words)) % groups
             order = np.argsort(group, kind="stable")
             used, starts = np.unique(group[order], return_index=True)
             members = np.split(order, starts[1:]) if len(used) else []
@@ -130,16 +137,17 @@ def _words_out(text_col: str):
             for m in members:
                 own = [words[i] for i in m.tolist()]
                 packed.append(_pack(list(map(len, own)), "".join(own).encode()))
-            yield pa.record_batch([pa.array([at] * len(used), pa.int64()), pa.array(used.astype(np.int32)),
-                                   pa.array(numbers, pa.binary()), pa.array(packed, pa.binary())],
-                                  ["_block", "_group", "_numbers", "_words"])
+            same = lambda x: pa.array([x] * len(used), pa.int64())
+            yield pa.record_batch([same(at), same(_told(found)), pa.array(used.astype(np.int32)), pa.array(numbers, pa.binary()), pa.array(packed, pa.binary())],
+                                  ["_block", "_told", "_group", "_numbers", "_words"])
     return out
 
 
 def _texts_out(text_col: str, kept: list[str]):
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, block, rows in _blocks(batches, text_col):
-            _, flat, starts = block.words()
+            words, flat, starts = block.words()
+            told = _told(words)
             rows = rows.select(kept)
             for i in range(0, len(block.texts), 200):
                 # Small numbers take fewer bytes; the first letter tells how many.
@@ -147,9 +155,9 @@ def _texts_out(text_col: str, kept: list[str]):
                           for x in (_gather(flat, starts, t) for t in block.texts[i:i + 200])]
                 part = rows.slice(i, len(packed)).combine_chunks()
                 columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in part.columns]
-                yield pa.record_batch([*columns, pa.array([at] * len(packed), pa.int64()),
+                yield pa.record_batch([*columns, pa.array([at] * len(packed), pa.int64()), pa.array([told] * len(packed), pa.int64()),
                                        pa.array([k + x.tobytes() for x, k in packed], pa.binary())],
-                                      [*kept, "_block", "_sequence"])
+                                      [*kept, "_block", "_told", "_sequence"])
     return out
 
 
@@ -171,14 +179,17 @@ def _encode_groups(ranks):
                         known[word] = array("i", encoding.encode_ordinary(word)).tobytes()
                 ids = [known[word] for word in words]
                 found.append(_pack([len(x) // 4 for x in ids], b"".join(ids)))
-            yield pa.record_batch([batch.column("_block"), batch.column("_numbers"), pa.array(found, pa.binary())],
-                                  ["_block", "_numbers", "_ids"])
+            yield pa.record_batch([batch.column("_block"), batch.column("_told"), batch.column("_numbers"), pa.array(found, pa.binary())],
+                                  ["_block", "_told", "_numbers", "_ids"])
     return out
 
 
 def _put_together(kept: list[str], ids_col: str, schema: pa.Schema):
     def together(texts: pa.Table, words: pa.Table) -> pa.Table:
         none = np.zeros(0, np.int32)
+        told = {*texts.column("_told").to_pylist(), *words.column("_told").to_pylist()}
+        if len(told) > 1 or not texts.num_rows:
+            raise ValueError("the input changed between two readings; write it to a table first")
         numbers = np.concatenate([none, *(np.cumsum(np.frombuffer(zstandard.decompress(x), np.int32))
                                           for x in words.column("_numbers").to_pylist())])
         found = [_unpack(x) for x in words.column("_ids").to_pylist()]
@@ -188,8 +199,6 @@ def _put_together(kept: list[str], ids_col: str, schema: pa.Schema):
         done = []
         for packed in texts.column("_sequence").to_pylist():
             sequence = np.frombuffer(packed, np.uint16 if packed[:1] == b"H" else np.int32, offset=1)
-            if len(sequence) and sequence.max() >= len(place):
-                raise ValueError("the input changed between two readings; write it to a table first")
             done.append(_gather(flat, starts, place[sequence]))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in done], dtype=np.int64)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([none, *done])))
@@ -204,20 +213,23 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_c
     empty texts get no ids; repeated rows each get theirs.  ``df`` is read
     twice and must give the same rows in the same order each time, as files
     do; if it does not, the job fails rather than mix up texts.
-    A column named like ``ids_col`` is replaced.
+    A column named like ``ids_col`` is replaced; an empty table stays empty.
     """
-    kept = [c for c in df.columns if c not in (text_col, ids_col)]
-    given = df.select(*kept, text_col)
+    others = [c for c in df.columns if c not in (text_col, ids_col)]
+    # The other columns travel as one, so their names meet none of those used here.
+    kept, text = ["_row"] if others else [], "_text"
+    given = df.select(*([F.struct(*others).alias("_row")] if others else []), F.col(text_col).alias(text))
     shared = df.sparkSession.sparkContext.broadcast(ranks)
     fields = [given.schema[c] for c in kept]
-    words = given.mapInArrow(_words_out(text_col), "_block bigint, _group int, _numbers binary, _words binary")
+    groups = max(WORD_GROUPS, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    words = given.mapInArrow(_words_out(text, groups), "_block bigint, _told bigint, _group int, _numbers binary, _words binary")
     encoded = (words.repartition("_group").sortWithinPartitions("_group")
-               .mapInArrow(_encode_groups(shared), "_block bigint, _numbers binary, _ids binary"))
-    texts = given.mapInArrow(_texts_out(text_col, kept), T.StructType(
-        [*fields, T.StructField("_block", T.LongType()), T.StructField("_sequence", T.BinaryType())]))
+               .mapInArrow(_encode_groups(shared), "_block bigint, _told bigint, _numbers binary, _ids binary"))
+    texts = given.mapInArrow(_texts_out(text, kept), T.StructType(
+        [*fields, T.StructField("_block", T.LongType()), T.StructField("_told", T.LongType()), T.StructField("_sequence", T.BinaryType())]))
     result = T.StructType([*fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
-    return texts.groupBy("_block").cogroup(encoded.groupBy("_block")).applyInArrow(
-        _put_together(kept, ids_col, to_arrow_schema(result)), result)
+    together = texts.groupBy("_block").cogroup(encoded.groupBy("_block")).applyInArrow(_put_together(kept, ids_col, to_arrow_schema(result)), result)
+    return together.select("_row.*", ids_col) if others else together
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
