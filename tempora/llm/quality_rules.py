@@ -31,20 +31,25 @@ STOP_WORDS = (
 )
 
 
+#: Texts with this many letters that no language with stop words above uses are in another one.
+OTHER_LETTERS = r"(?:[\P{L}a-zäöüßéèêëàâçîïôûùœæñáíóú]*+\p{L}){5}"
+
+
 class Rule(NamedTuple):
-    """A text of at least ``from_words`` words passes if ``low <= measure <= high``."""
+    """A text of at least ``from_words`` words passes if ``low <= measure <= high``, or if it matches ``unless`` in lower case."""
 
     name: str
     measure: str
     low: float
     high: float
     from_words: int = 0
+    unless: str = ""
 
 
 RULES = (
     Rule("word_length", "chars_per_word", 2.5, 12.0),
     Rule("symbols", "symbols_per_word", 0.0, 0.1),
-    Rule("stop_words", "stop_word_ratio", 0.05, 1.0, from_words=50),
+    Rule("stop_words", "stop_word_ratio", 0.05, 1.0, from_words=50, unless=OTHER_LETTERS),
     Rule("repeated_lines", "dup_line_ratio", 0.0, 0.5),
 )
 
@@ -98,7 +103,7 @@ def judge_quality(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     than ``MAX_REPEAT_PERCENT`` percent of its words lie in repeated windows.
     It is kept if it passes that and every rule.  NULL and empty texts have no
     words and so are not kept.  Repeated rows are judged alike; a column of
-    ``df`` named ``quality`` is replaced.
+    ``df`` named ``quality`` is replaced.  An empty table stays empty.
     """
     def judged(m: Column) -> Column:
         per = lambda part, whole: F.coalesce(F.try_divide(m[part], m[whole]), F.lit(0.0))
@@ -108,9 +113,9 @@ def judge_quality(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
             "stop_word_ratio": per("n_stop_words", "n_words"),
             "dup_line_ratio": per("n_dup_lines", "n_lines"),
         }
-        broken = F.array_compact(F.array(*(
-            F.when((m["n_words"] >= r.from_words) & ~measures[r.measure].between(r.low, r.high), F.lit(r.name))
-            for r in rules)))
+        breaks = lambda r: (m["n_words"] >= r.from_words) & ~measures[r.measure].between(r.low, r.high)
+        exempt = lambda r: F.lower(F.col(text_col)).rlike(r.unless) if r.unless else F.lit(False)
+        broken = F.array_compact(F.array(*(F.when(breaks(r), F.when(~exempt(r), F.lit(r.name))) for r in rules)))
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
         return F.struct(*(m[c].alias(c) for c in COUNTS), failed.alias("base_failed"), broken.alias("broken_rules"),
                         (~failed & (F.size(broken) == 0)).alias("kept"))
