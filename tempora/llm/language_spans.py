@@ -8,6 +8,7 @@ with a penalty for each switch then labels the spans of a mixed-language text.
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -43,7 +44,8 @@ SCRIPTS = (
 )
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _STARTS = [start for start, _ in SCRIPTS]
-_WORDS = re.compile(r"[^\W\d_]+")
+# Runs of letters.  Python also counts signs like ½ and ② as word characters, which are neither letters nor digits.
+_WORDS = re.compile(r"[^\W\d_%s]+" % "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha() and not c.isdecimal()))
 
 
 @cache
@@ -195,7 +197,7 @@ def label_languages(df: DataFrame, model: Model, text_col: str = "text") -> Data
     ``lang`` has most letters of the whole text and ``score`` is their share.
     ``spans`` are (lang, first_word, end_word) over the runs of letters.  A
     text that is NULL or has no letter is ``und`` with score 0.  A column named
-    ``language`` is replaced.
+    ``language`` is replaced.  An empty table stays empty.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
     kind = "struct<lang: string, score: double, spans: array<struct<lang: string, first_word: int, end_word: int>>>"
