@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 #: Longer sentences are cut into leaves of this many characters.
 LEAF_CHARS = 160
 
-_SECTIONS = re.compile(r"(?:[^\n]|\n(?!\n))*\n*")
+# A section ends after its empty lines.
+_SECTION_ENDS = re.compile(r"(?<=\n\n)(?=[^\n])")
 _PARAGRAPHS = re.compile(r"[^\n]*\n*")
 _SENTENCES = re.compile(r"[^.!?]{1,%d}[.!?\s]*|[.!?]+\s*" % LEAF_CHARS)
 
@@ -32,7 +33,7 @@ def _digest(data: bytes) -> bytes:
 def fingerprint(text: str | None) -> str:
     """The tree of the whole text; NULL counts as empty, and an empty text has a root and no leaves."""
     roots, shown = [], []
-    for section in filter(None, _SECTIONS.findall(text or "")):
+    for section in filter(None, _SECTION_ENDS.split(text or "")):
         paragraphs = []
         for paragraph in filter(None, _PARAGRAPHS.findall(section)):
             leaves = _SENTENCES.findall(paragraph) if paragraph.strip("\n") else [paragraph]

@@ -54,7 +54,13 @@ def _children(weights: dict[str, float]) -> Column:
 
 
 def shard_of(key: Column, tree: tuple[Leaf, ...]) -> Column:
-    """The shard of ``key`` (int).  NULL keys all go to one shard; equal keys share one."""
+    """The shard of ``key`` (int).  NULL keys all go to one shard; equal keys share one.
+
+    A shard of weight 0 is drained: it gets no rows.
+    """
+    tree = tuple(leaf for leaf in tree if leaf.weight > 0)
+    if not tree:
+        raise ValueError("no shard has a weight above 0")
     regions: dict[str, float] = defaultdict(float)
     racks: dict[str, dict[str, float]] = defaultdict(lambda: defaultdict(float))
     shards: dict[str, dict[str, float]] = defaultdict(dict)
@@ -71,5 +77,9 @@ def shard_of(key: Column, tree: tuple[Leaf, ...]) -> Column:
 
 
 def assign_shards(df: DataFrame, key_col: str, tree: tuple[Leaf, ...], shard_col: str = "shard") -> DataFrame:
-    """``df`` with its shard per row, computed without a shuffle."""
+    """``df`` with its shard per row, computed without a shuffle.
+
+    Repeated rows share a shard; a column named like ``shard_col`` is replaced;
+    an empty table stays empty.
+    """
     return df.withColumn(shard_col, shard_of(F.col(key_col), tree))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempora.llm.tables import numbered_within
+from tempora.llm.tables import fresh_name, numbered_within
 
 BLOCK_ROWS = 16
 #: Weights are whole numbers out of this; so fine that rounding moves no block of any table.
@@ -91,8 +91,9 @@ def mix_sources(df: DataFrame, source_col: str = "source", weights: dict[str, fl
     spark = df.sparkSession
     given = df.drop("mix_weight", "mix_block", "mix_release", "mix_slot", "mix_deadline", "mix_position", "mix_source")
     # A prefix keeps the NULL source apart from every named one.
+    number = fresh_name(given, "mix_row")
     keyed = given.withColumn("mix_source", F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null")))
-    rows = numbered_within(keyed, "mix_source", "mix_row", "mixing")
+    rows = numbered_within(keyed, "mix_source", number, "mixing")
     counts = {r["mix_source"]: r["n"] for r in keyed.groupBy("mix_source").agg(F.count("*").alias("n")).collect()}
     powers = {s: n ** smoothing for s, n in counts.items()}
     target = {s: (weights or {}).get(s[1:] if s[0] == "=" else None, powers[s] / sum(powers.values())) for s in counts}
@@ -114,6 +115,6 @@ def mix_sources(df: DataFrame, source_col: str = "source", weights: dict[str, fl
                              "mix_release bigint, mix_slot bigint, mix_deadline bigint")
     if SLOT_BYTES * sum(blocks) <= BROADCAST_BYTES:
         plan = F.broadcast(plan)
-    placed = (rows.withColumn("mix_block", F.floor(F.col("mix_row") / block_rows)).join(plan, ["mix_source", "mix_block"])
-              .withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("mix_row") % block_rows))
+    placed = (rows.withColumn("mix_block", F.floor(F.col(number) / block_rows)).join(plan, ["mix_source", "mix_block"])
+              .withColumn("mix_position", F.col("mix_slot") * block_rows + F.col(number) % block_rows))
     return placed.select(*given.columns, "mix_weight", "mix_block", *slots, "mix_position")

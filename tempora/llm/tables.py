@@ -45,7 +45,7 @@ def numbered_within(df: DataFrame, group: str, number: str, purpose: str) -> Dat
     rows of a file is numbered by itself and shifted by the rows of the group
     in all stretches before it.  NULL is a group like any other.
     """
-    place, chunk, before = (fresh_name(df, n) for n in ("_place", "_chunk", "_before"))
+    place, chunk, before, own_group, own_chunk = (fresh_name(df, n) for n in ("_place", "_chunk", "_before", "_group", "_chunk_of"))
     rows = written(df, purpose).select(
         "*", F.col("_metadata.row_index").alias(place),
         F.concat_ws(":", F.col("_metadata.file_name"),
@@ -53,8 +53,8 @@ def numbered_within(df: DataFrame, group: str, number: str, purpose: str) -> Dat
     own = Window.partitionBy(group, chunk).orderBy(place)
     earlier = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy(group, chunk).count()
-              .select(F.col(group).alias("_g"), F.col(chunk).alias("_c"),
+              .select(F.col(group).alias(own_group), F.col(chunk).alias(own_chunk),
                       F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before)))
     local = rows.withColumn(number, F.row_number().over(own) - 1)
-    joined = local.join(starts, local[group].eqNullSafe(starts["_g"]) & (local[chunk] == starts["_c"]))
+    joined = local.join(starts, local[group].eqNullSafe(starts[own_group]) & (local[chunk] == starts[own_chunk]))
     return joined.withColumn(number, F.col(number) + F.col(before)).select(*df.columns, number)

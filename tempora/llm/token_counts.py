@@ -23,6 +23,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose counts a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Characters of remembered words; texts without spaces are single long words.
+REMEMBERED_CHARS = 20_000_000
 
 # No piece has a space mark after another character, so words are counted one by one.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -49,6 +51,7 @@ class Counter:
         self.automaton.make_automaton()
         self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
+        self.chars = 0
 
     def of_word(self, word: str) -> int:
         ends: list[list[tuple[int, float]]] = [[] for _ in word]
@@ -71,11 +74,13 @@ class Counter:
         if not text:
             return 0
         words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS or self.chars > REMEMBERED_CHARS:
             self.known.clear()
+            self.chars = 0
         known = self.known
         for word in set(words).difference(known):
             known[word] = self.of_word(word)
+            self.chars += len(word)
         return sum(map(known.__getitem__, words))
 
 
@@ -84,7 +89,7 @@ def count_tokens(df: DataFrame, pieces: dict[str, float], text_col: str = "text"
 
     A space mark is put before the text and in place of each space.  NULL and
     empty texts have no tokens.  Repeated rows are counted alike; a column
-    named like ``count_col`` is replaced.
+    named like ``count_col`` is replaced; an empty table stays empty.
     """
     shared = df.sparkSession.sparkContext.broadcast(pieces)
 
