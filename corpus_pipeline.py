@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage
 before it kept.  ``run`` writes each stage's result as Parquet and reads it
-again, so a lost executor repeats at most one stage.
+again, so a lost executor repeats at most one stage.  A document's columns travel
+as one struct where an operator adds columns of its own, so none is overwritten.
 """
 
 from __future__ import annotations
@@ -17,17 +18,21 @@ from tempora.llm.tables import fresh_name, written
 MAIN_LANGUAGE_SHARE = 0.5
 
 
+def _packed(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*columns, F.struct("*").alias("_document"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are mainly in one known language; texts without letters go."""
     model = language_spans.fit(docs)
-    labelled = language_spans.label_languages(docs.withColumn("_text", F.col("text")), model, "_text")
+    labelled = language_spans.label_languages(_packed(docs, "text"), model)
     clear = (F.col("language.lang") != language_spans.UNDETERMINED) & (F.col("language.score") >= MAIN_LANGUAGE_SHARE)
-    return labelled.filter(clear).select(*docs.columns)
+    return labelled.filter(clear).select("_document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge_quality(docs).filter("quality.kept").select(*docs.columns)
+    return quality_rules.judge_quality(_packed(docs, "text")).filter("quality.kept").select("_document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,14 +51,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, in the order of the mixture: by file name, and by row within a file."""
-    mixed = source_mixing.mix_sources(docs)
-    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*docs.columns)
+    mixed = source_mixing.mix_sources(_packed(docs, "source"))
+    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select("_document.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids in place of texts; (mix_file, mix_row) keeps the order in which ``docs`` were written."""
-    placed = docs.select("*", F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row"))
-    return byte_bpe.encode(placed, byte_bpe.load_ranks(spark))
+    """Token ids in place of texts; (mix_file, mix_row) keeps the order in which ``docs`` were written.
+
+    The ids are decoded again, and a text that they do not give back fails the job.
+    """
+    file, row, told, decoded = (fresh_name(docs, n) for n in ("mix_file", "mix_row", "_told", "_decoded"))
+    placed = docs.select("*", F.col("_metadata.file_name").alias(file), F.col("_metadata.row_index").alias(row),
+                         F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias(told))
+    ranks = byte_bpe.load_ranks(spark)
+    ids = byte_bpe.decode(byte_bpe.encode(placed, ranks), ranks, bytes_col=decoded)
+    checked = F.when(F.xxhash64(decoded) == F.col(told), F.col("ids")).otherwise(F.raise_error(F.lit("token ids do not decode to their text")))
+    return ids.withColumn("ids", checked).drop(told, decoded)
 
 
 STAGES = [
