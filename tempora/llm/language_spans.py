@@ -8,7 +8,6 @@ with a penalty for each switch then labels the spans of a mixed-language text.
 from __future__ import annotations
 
 import re
-import sys
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -44,8 +43,16 @@ SCRIPTS = (
 )
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _STARTS = [start for start, _ in SCRIPTS]
-# Runs of letters.  Python also counts signs like ½ and ② as word characters, which are neither letters nor digits.
-_WORDS = re.compile(r"[^\W\d_%s]+" % "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha() and not c.isdecimal()))
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters, in lower case."""
+    words = _WORDS.findall((text or "").lower())
+    if not words or "".join(words).isalpha():
+        return words
+    # The pattern also finds signs like ½ and ②, which are neither letters nor digits.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 @cache
@@ -89,7 +96,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
             counts = seen.setdefault(lang, Counter())
-            counts.update(_WORDS.findall((text.as_py() or "").lower()))
+            counts.update(words_of(text.as_py()))
             if len(counts) > REMEMBERED_WORDS:
                 add(lang, counts)
     for lang, counts in seen.items():
@@ -176,7 +183,7 @@ class Labeller:
 
     def label(self, text: str | None) -> tuple[str, float, list[dict]]:
         """The language of most letters, their share, and the spans in words."""
-        words = _WORDS.findall((text or "").lower())
+        words = words_of(text)
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0, []
         if len(self.numbers) > REMEMBERED_WORDS:

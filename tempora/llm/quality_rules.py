@@ -32,7 +32,7 @@ STOP_WORDS = (
 
 
 #: Texts with this many letters that no language with stop words above uses are in another one.
-OTHER_LETTERS = r"(?:[\P{L}a-zäöüßéèêëàâçîïôûùœæñáíóú]*+\p{L}){5}"
+OTHER_LETTERS = r"\A(?:[\P{L}a-zäöüßéèêëàâçîïôûùœæñáíóú]*+\p{L}){5}"
 
 
 class Rule(NamedTuple):
