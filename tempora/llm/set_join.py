@@ -35,6 +35,11 @@ from tempora.llm.tables import written
 SCAN_COST = 4
 #: Bits of the parity sketch of a set; two sketches differ in no more bits than their sets in n-grams.
 SKETCH_BITS = 2_048
+#: Bits of the key of a list.
+KEY_BITS = 48
+#: Keys that one task holds before it passes them on, and about the keys of one range.
+HELD_KEYS = 2_000_000
+RANGE_KEYS = 1_000_000
 #: Members of a list that are compared with each other in one task.
 BLOCK_MEMBERS = 1_000
 #: A list of nodes up to this size is sent to every executor; a larger one is joined by a shuffle.
@@ -115,7 +120,8 @@ class Plan(NamedTuple):
                 # the fullest part that both agree on is among those of both.
                 filled = np.bincount((s % np.uint64(parts)).astype(np.int64), minlength=parts)
                 keys.append(lists[np.lexsort((lists, filled))[-self.most_apart(k) - 1:]])
-        return np.concatenate(keys)
+        # Lists that share their 48 bits by chance only add candidates.
+        return np.concatenate(keys) >> np.uint64(64 - KEY_BITS)
 
 
 def plan_for(percent: int) -> Plan:
@@ -165,6 +171,74 @@ def _signed(text_col: str, id_col: str, words: int, plan: Plan):
     return out
 
 
+def _ranged_keys(ranges: int):
+    """The distinct keys of a task by range, twice if several sets have them; sorted and by byte, which packs well."""
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(held), return_counts=True)
+        keys = np.repeat(keys, np.minimum(times, 2))
+        place = (keys >> np.uint64(KEY_BITS - 32)) * np.uint64(ranges) >> np.uint64(32)
+        ends = np.flatnonzero(np.append(place[1:] != place[:-1], True)) + 1
+        told = keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BITS // 8:]
+        return pa.record_batch([pa.array(place[ends - 1].astype(np.int64)),
+                                pa.array([told[a:b].T.tobytes() for a, b in zip([0, *ends], ends)], pa.binary())], ["range", "packed"])
+
+    def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            keys = batch.column("keys").flatten().to_numpy().view(np.uint64)
+            held.append(keys)
+            n += len(keys)
+            if n > HELD_KEYS:
+                yield packed(held)
+                held, n = [], 0
+        if n:
+            yield packed(held)
+    return out
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that more than one set has; the rows come sorted by range."""
+    def shared(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(held))
+        again = keys[1:] == keys[:-1]
+        return pa.record_batch([pa.array(np.unique(keys[1:][again]).astype(np.int64))], ["key"])
+
+    held, current = [], None
+    for batch in batches:
+        for place, packed in zip(batch.column("range").to_pylist(), batch.column("packed")):
+            if held and place != current:
+                yield shared(held)
+                held = []
+            current = place
+            told = np.frombuffer(packed.as_buffer(), np.uint8).reshape(KEY_BITS // 8, -1)
+            wide = np.zeros((told.shape[1], 8), np.uint8)
+            wide[:, 8 - KEY_BITS // 8:] = told.T
+            held.append(wide.view(">u8")[:, 0].astype(np.uint64))
+    if held:
+        yield shared(held)
+
+
+def _sized(df: DataFrame, row_bytes: int) -> DataFrame:
+    """``df``, marked for every executor if its rows take no more than ``BROADCAST_BYTES``."""
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
+def _posted(rows: DataFrame) -> DataFrame:
+    """(node, size, key): each different set at the lists that it shares with another.
+
+    Most lists have one member.  Packed keys alone tell which have more, and
+    only the members of those are posted.
+    """
+    keyed = rows.filter("keys is not null")
+    first = keyed.groupBy("node").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    copies = written(keyed.select("node", "at").join(first, "node").filter("at > first").select("at"), "copies")
+    keyed = keyed.join(_sized(copies, 16), "at", "left_anti")
+    ranges = 1 + (keyed.agg(F.sum(F.size("keys"))).first()[0] or 0) // RANGE_KEYS
+    shared = written(keyed.select("keys").mapInArrow(_ranged_keys(ranges), "range bigint, packed binary")
+                     .repartition("range").sortWithinPartitions("range").mapInArrow(_shared_keys, "key bigint"), "shared")
+    return written(keyed.select("node", "size", F.explode("keys").alias("key")).join(_sized(shared, 8), "key"), "posted")
+
+
 def _sets(text_col: str, words: int):
     def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,8 +325,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, rows: DataFrame, words: i
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     first = rows.filter("node is not null and id is not null").groupBy("node").agg(F.min("id").alias("id"))
     wanted = written(first.join(met, "node").select("id").distinct(), "compared")
-    wanted = F.broadcast(wanted) if wanted.count() * 16 <= BROADCAST_BYTES else wanted
-    needed = texts.join(wanted, "id", "left_semi").unionByName(texts.filter("id is null")).select("text")
+    needed = texts.join(_sized(wanted, 16), "id", "left_semi").unionByName(texts.filter("id is null")).select("text")
     sets = written(needed.mapInArrow(_sets("text", words), "node bigint, set binary"), "ngrams").dropDuplicates(["node"])
     both = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
     return written(both.mapInArrow(_similar(percent), "a bigint, b bigint"), "links")
@@ -274,14 +347,12 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     given = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = given.select("id").schema.add("node", "long").add("size", "long").add("keys", T.ArrayType(T.LongType())).add("sketch", "binary")
     signed = given.mapInArrow(_signed("text", "id", words, plan), schema)
-    rows = written(signed.drop("keys"), "sets")
-    # The keys take more room than the texts, so they are made again rather than kept.
-    posted = signed.filter("keys is not null").select("node", "size", F.explode("keys").alias("key"))
+    rows = written(signed.withColumn("at", F.monotonically_increasing_id()), "sets")
+    posted = _posted(rows)
     lists = written(posted.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
                     .filter("low < high"), "lists")
     # Lists of two are a pair; in longer ones every member meets the smallest and the largest.
-    more = lists.filter("n > 2").select("key", "low", "high")
-    more = F.broadcast(more) if more.count() * 32 <= BROADCAST_BYTES else more
+    more = _sized(lists.filter("n > 2").select("key", "low", "high"), 32)
     long = written(posted.join(more, "key").distinct(), "members")
     stars = long.select("node", F.explode(F.array("low", "high")).alias("hub")).filter("node <> hub")
     pairs = (lists.select(F.col("low").alias("a"), F.col("high").alias("b"))
