@@ -99,12 +99,13 @@ def with_net_flows(versions: DataFrame) -> DataFrame:
                                       "valid_from", "valid_to", "is_current")
 
 
-def vault_prices(price_feed: DataFrame) -> DataFrame:
+def vault_prices(price_feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Versions of each price; ``carry`` names further columns of the row that opened a version."""
     rows = price_feed.filter(F.col("security_id").isNotNull() & F.col("price_date").isNotNull())
     return version_history(rows, ["security_id", "price_date"],
                            [F.col("arrived_at"), F.col("source_file"),
                             *[F.col(c).asc_nulls_last() for c in ["close", "volume", "open", "high", "low"]]],
-                           PRICE_VALUES)
+                           PRICE_VALUES, carry=carry)
 
 
 def upsert_vault_flows(spark: SparkSession, data_dir: str) -> DataFrame:

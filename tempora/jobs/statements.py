@@ -149,6 +149,14 @@ def asof_prices_with_financials(spark: SparkSession, data_dir: str) -> DataFrame
                                       ["reporting_period_end", "publication_date", "revenue", "net_income"])
 
 
+def with_latest_period(prices: DataFrame, financial_feed: DataFrame) -> DataFrame:
+    """``prices`` with the last ``publication_date`` of the latest period that had ended, published by then or not."""
+    periods = (fin.keyed_statements(financial_feed)
+               .groupBy("security_id", "reporting_period_end").agg(F.max("publication_date").alias("publication_date")))
+    return asof_join(prices, periods, ["security_id"], "price_date", "reporting_period_end",
+                     rank=["reporting_period_end"], payload=["publication_date"])
+
+
 def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per security, the price rows a naive period join pairs with a not-yet-published statement.
 
@@ -156,11 +164,7 @@ def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     before the price date, whatever its publication date.
     """
     wh = Warehouse(spark, data_dir)
-    prices = wh.known_prices.select("security_id", "price_date")
-    periods = (fin.keyed_statements(wh.feeds.financial_feed)
-               .groupBy("security_id", "reporting_period_end").agg(F.max("publication_date").alias("publication_date")))
-    paired = asof_join(prices, periods, ["security_id"], "price_date", "reporting_period_end",
-                       rank=["reporting_period_end"], payload=["publication_date"])
+    paired = with_latest_period(wh.known_prices.select("security_id", "price_date"), wh.feeds.financial_feed)
     flagged = F.col("publication_date") > F.col("price_date")
     return paired.groupBy("security_id").agg(
         F.count(F.lit(1)).alias("rows_checked"), F.count_if(flagged).alias("lookahead_rows"),
