@@ -1400,3 +1400,102 @@ STATEMENTS.update({
     "file_finding_examples": FILE_FINDING_EXAMPLES_SQL,
     "daily_research_panel": DAILY_RESEARCH_PANEL_SQL,
 })
+
+_FACT = f"{KNOWN_PRICES}, {ACTIONS}, {ADJUSTED}, {CURRENT_SECURITIES}, {PRICE_FACT}"
+
+AUDIT_INDEX_PANEL_ROWS_SQL = f"""
+WITH {_FACT},
+today AS (SELECT DISTINCT m.index_name, m.security_id, c.sector FROM index_membership m JOIN cur c ON m.security_id = c.security_id WHERE m.is_current),
+periods AS (SELECT security_id, reporting_period_end, max(publication_date) AS publication_date FROM financial_feed
+            WHERE security_id IS NOT NULL AND reporting_period_end IS NOT NULL AND publication_date IS NOT NULL GROUP BY ALL),
+dated AS (SELECT p.security_id, p.price_date, q.publication_date FROM pfact p ASOF LEFT JOIN periods q
+          ON p.security_id = q.security_id AND p.price_date >= q.reporting_period_end),
+panel AS (
+    SELECT t.index_name, d.*,
+           NOT EXISTS (SELECT 1 FROM index_membership i WHERE i.index_name = t.index_name AND i.security_id = d.security_id
+                       AND i.effective_date <= d.price_date AND (i.exit_date IS NULL OR d.price_date < i.exit_date)) AS outside_membership,
+           coalesce(d.publication_date > d.price_date, false) AS unpublished_statement,
+           t.sector IS DISTINCT FROM (
+               SELECT v.sector FROM security_master v WHERE v.security_id = d.security_id
+               ORDER BY (v.valid_from <= d.price_date AND (v.valid_to IS NULL OR d.price_date < v.valid_to)) DESC,
+                        CASE WHEN v.valid_from <= d.price_date AND (v.valid_to IS NULL OR d.price_date < v.valid_to) THEN v.valid_from END DESC,
+                        v.valid_from, v.security_key LIMIT 1) AS later_sector
+    FROM today t JOIN dated d ON t.security_id = d.security_id)
+SELECT * FROM panel WHERE outside_membership OR unpublished_statement OR later_sector"""
+
+TRACE_FILES_TO_MARTS_SQL = f"""
+WITH {_FACT}, {STATEMENT_VERSIONS},
+price_rows AS (SELECT *, row(open, high, low, close, volume) AS told FROM price_feed WHERE security_id IS NOT NULL AND price_date IS NOT NULL),
+price_steps AS (SELECT *, row_number() OVER k AS seq, lag(told) OVER k AS before FROM price_rows
+                WINDOW k AS (PARTITION BY security_id, price_date ORDER BY arrived_at, source_file, close, volume, open, high, low)),
+price_vault AS (SELECT source_file, row_number() OVER (PARTITION BY security_id, price_date ORDER BY seq DESC) = 1 AS open_version
+                FROM price_steps WHERE seq = 1 OR told IS DISTINCT FROM before),
+files AS (SELECT p.security_id, p.price_date, p.close_price, min(f.source_file) AS source_file
+          FROM pfact p JOIN known k ON p.security_id = k.security_id AND p.price_date = k.price_date
+          JOIN price_feed f ON f.security_id = k.security_id AND f.price_date = k.price_date AND f.close = k.close AND f.arrived_at = k.arrived_at
+          GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY price_date) AS n FROM files),
+rested AS (SELECT DISTINCT a.security_id, a.n, b.source_file FROM numbered a JOIN numbered b ON a.security_id = b.security_id
+           AND a.n - b.n IN (0, 1, 5, 21, 63, 126, 252, 756)),
+attached AS (
+    SELECT (SELECT struct_pack(f := s.source_file) FROM stmts s WHERE s.security_id = k.security_id AND s.publication_date <= k.price_date
+            ORDER BY s.reporting_period_end DESC, s.publication_date DESC, s.arrived_at DESC, s.source_file DESC LIMIT 1) AS s FROM known k),
+counts AS (
+    SELECT 'prices' AS feed, source_file, 1 AS d, 0 AS o, 0 AS c, 0 AS f, 0 AS r FROM price_feed
+    UNION ALL SELECT 'financials', source_file, 1, 0, 0, 0, 0 FROM financial_feed
+    UNION ALL SELECT 'prices', source_file, 0, 1, CAST(open_version AS INT), 0, 0 FROM price_vault
+    UNION ALL SELECT 'financials', source_file, 0, 1, CAST(valid_to IS NULL AS INT), 0, 0 FROM vault
+    UNION ALL SELECT 'prices', source_file, 0, 0, 0, 1, 0 FROM files
+    UNION ALL SELECT 'financials', v.source_file, 0, 0, 0, 1, 0 FROM vault v JOIN cur ON v.security_id = cur.security_id
+              WHERE v.valid_to IS NULL AND reporting_period_end BETWEEN DATE '2007-01-01' AND DATE '2024-12-31'
+    UNION ALL SELECT 'prices', source_file, 0, 0, 0, 0, 1 FROM rested
+    UNION ALL SELECT 'financials', s.f, 0, 0, 0, 0, 1 FROM attached WHERE s IS NOT NULL)
+SELECT feed, source_file, sum(d) AS delivered_rows, sum(o) AS opened_versions, sum(c) AS current_versions, sum(f) AS fact_rows,
+       sum(r) AS dependent_rows FROM counts GROUP BY ALL"""
+
+MARKET_CAP_INDEX_LEVELS_SQL = f"""
+WITH {_FACT}, {STATEMENT_VERSIONS},
+attached AS (
+    SELECT p.security_id, p.price_date, p.unadjusted_close, p.price_change_pct,
+           (SELECT struct_pack(e := s.reporting_period_end, n := s.shares_outstanding) FROM stmts s
+            WHERE s.security_id = p.security_id AND s.publication_date <= p.price_date
+            ORDER BY s.reporting_period_end DESC, s.publication_date DESC, s.arrived_at DESC, s.source_file DESC, s.hash_diff DESC LIMIT 1) AS s
+    FROM pfact p),
+caps AS (
+    SELECT *, CAST(unadjusted_close AS DOUBLE) * s.n / coalesce((
+        SELECT product(f.factor) FROM facs f WHERE f.security_id = a.security_id AND f.action_type IN ('SPLIT', 'BONUS') AND f.factor <> 0
+        AND f.ex_date > a.s.e AND f.ex_date <= a.price_date), 1) AS cap
+    FROM attached a),
+weighed AS (SELECT *, lag(cap) OVER (PARTITION BY security_id ORDER BY price_date) AS weight FROM caps),
+members AS (SELECT DISTINCT i.index_name, w.security_id, w.price_date, w.price_change_pct, w.weight
+            FROM weighed w JOIN index_membership i ON i.security_id = w.security_id AND i.effective_date <= w.price_date
+            AND (i.exit_date IS NULL OR w.price_date < i.exit_date) WHERE w.price_change_pct IS NOT NULL AND w.weight > 0),
+days AS (SELECT index_name, price_date, count(*) AS members, sum(weight * price_change_pct) / sum(weight) AS index_return FROM members GROUP BY ALL)
+SELECT *, 100 * product(1 + index_return) OVER (PARTITION BY index_name ORDER BY price_date) AS level FROM days"""
+
+RESULTS_EVENT_STUDY_SQL = f"""
+WITH {_FACT}, {STATEMENT_VERSIONS},
+facts AS (SELECT v.* FROM vault v JOIN cur ON v.security_id = cur.security_id
+          WHERE v.valid_to IS NULL AND reporting_period_end BETWEEN DATE '2007-01-01' AND DATE '2024-12-31'),
+events AS (SELECT security_id, reporting_period_end, min(publication_date) AS published, arg_min(struct_pack(n := net_income), publication_date).n AS income
+           FROM facts GROUP BY ALL),
+judged AS (SELECT e.*, (SELECT f.net_income FROM facts f WHERE f.security_id = e.security_id AND f.publication_date <= e.published
+                        AND f.reporting_period_end = CAST(e.reporting_period_end - INTERVAL 1 YEAR AS DATE)
+                        ORDER BY f.publication_date DESC LIMIT 1) AS base FROM events e),
+moves AS (SELECT security_id, price_date, row_number() OVER (PARTITION BY security_id ORDER BY price_date) AS n,
+                 price_change_pct - median(price_change_pct) OVER (PARTITION BY price_date) AS abnormal FROM pfact),
+placed AS (SELECT j.*, (SELECT min(n) FROM moves m WHERE m.security_id = j.security_id
+                        AND m.price_date BETWEEN j.published AND j.published + INTERVAL 7 DAY) AS day_0 FROM judged j),
+around AS (
+    SELECT CASE WHEN p.income > p.base THEN 'up' WHEN p.income < p.base THEN 'down' ELSE 'other' END AS surprise, CAST(m.n - p.day_0 AS INT) AS event_day,
+           m.abnormal, sum(m.abnormal) OVER (PARTITION BY p.security_id, p.reporting_period_end ORDER BY m.n) AS cumulative
+    FROM placed p JOIN moves m ON m.security_id = p.security_id AND m.n BETWEEN p.day_0 - 10 AND p.day_0 + 20)
+SELECT surprise, event_day, count(*) AS events, median(abnormal) AS median_abnormal, median(cumulative) AS median_cumulative
+FROM around WHERE abnormal IS NOT NULL GROUP BY ALL"""
+
+STATEMENTS.update({
+    "audit_index_panel_rows": AUDIT_INDEX_PANEL_ROWS_SQL,
+    "trace_files_to_marts": TRACE_FILES_TO_MARTS_SQL,
+    "market_cap_index_levels": MARKET_CAP_INDEX_LEVELS_SQL,
+    "results_event_study": RESULTS_EVENT_STUDY_SQL,
+})

@@ -11,7 +11,7 @@ from tempora.jobs.duckdb_sql import STATEMENTS
 from tempora.sources.tables import FEED_NAMES
 
 JOB_MODULES = ["market", "operations", "quality", "statements", "reference", "research", "staging", "pipeline",
-               "comparisons"]
+               "comparisons", "audits", "studies"]
 
 
 def _job(name):
