@@ -8,6 +8,7 @@ session's shared folder first and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,9 +92,19 @@ def load_fact_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_series(spark: SparkSession, data_dir: str, start: str = "2020-01-01", end: str = "2020-12-31",
-                 adjusted: bool = True) -> DataFrame:
-    """Adjusted (or traded) daily OHLCV of every security over an inclusive date range."""
-    adj = Warehouse(spark, data_dir).adjusted.filter(F.col("price_date").between(date_lit(start), date_lit(end)))
+                 adjusted: bool = True, securities: Sequence[str] | None = None) -> DataFrame:
+    """Adjusted (or traded) daily OHLCV over an inclusive date range, of every security or only of those given.
+
+    Given ids are looked for by the scan of the feeds, so files sorted by
+    security are mostly skipped.
+    """
+    wh = Warehouse(spark, data_dir)
+    if securities is None:
+        rows = wh.adjusted
+    else:
+        prices_of, actions_of = (f.filter(F.col("security_id").isin(*securities)) for f in (wh.feeds.price_feed, wh.feeds.corporate_action_feed))
+        rows = prices.adjusted_prices(prices_of, actions_of)
+    adj = rows.filter(F.col("price_date").between(date_lit(start), date_lit(end)))
     pre = "adj_" if adjusted else ""
     return adj.select("security_id", "price_date", *[F.col(f"{pre}{c}").cast("double").alias(c) for c in
                                                      ["open", "high", "low", "close"]],

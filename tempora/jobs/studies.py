@@ -109,3 +109,9 @@ def factor_rank_correlations(spark: SparkSession, data_dir: str, first: str = ba
     grid = (spark.range(1).select(F.explode(starts).alias("m"))
             .select(F.last_day("m").alias("month_end"), F.explode(F.array(*map(F.lit, factors))).alias("factor")))
     return grid.join(found, ["month_end", "factor"], "left").select("month_end", "factor", F.coalesce("securities", F.lit(0)).alias("securities"), "rank_correlation")
+
+
+def explain_backtest_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a month-end screen, run again today, sees other figures than at the time, and whether prices, actions or statements are the cause."""
+    wh = Warehouse(spark, data_dir)
+    return backtest.rerun_differences(wh.feeds.price_feed, wh.feeds.corporate_action_feed, wh.feeds.financial_feed, wh.factors)
