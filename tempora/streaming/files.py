@@ -19,6 +19,7 @@ from tempora.jobs.quality import price_file_verdicts
 from tempora.sources.store import TableStore
 from tempora.sources.tables import ddl
 
+
 def file_stream(spark: SparkSession, folder: str, feed: str, max_files: int | None = None,
                 archive_dir: str | None = None) -> DataFrame:
     reader = spark.readStream.schema(ddl(feed)).format("parquet")
@@ -30,8 +31,25 @@ def file_stream(spark: SparkSession, folder: str, feed: str, max_files: int | No
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Process everything available now, batch by batch, then stop.
+
+    Spark turns adaptive execution off for a stream's own plan.  A batch is an
+    ordinary table, so ``handler`` gets the caller's setting back; without it
+    each shuffle of each batch has all shuffle partitions, however few its rows.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    adaptive = stream.sparkSession.conf.get(setting)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        streams_own = conf.get(setting)
+        conf.set(setting, adaptive)
+        try:
+            handler(batch, batch_id)
+        finally:
+            conf.set(setting, streams_own)
+
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -49,7 +67,8 @@ def ingest_price_files(spark: SparkSession, landing: str, store: TableStore, che
         valid = verdicts.filter("is_valid").select("source_file")
         rows.join(valid, "source_file", "left_semi").write.mode("overwrite").parquet(
             store.path(f"staging/stream_prices/batch_id={batch_id}"))
-        rows.join(valid, "source_file", "left_anti").write.mode("overwrite").partitionBy("source_file").parquet(
+        # Sorted by file, not in a folder for each: a batch may set aside thousands of files.
+        rows.join(valid, "source_file", "left_anti").sortWithinPartitions("source_file").write.mode("overwrite").parquet(
             store.path(f"quarantine/stream_price_files/batch_id={batch_id}"))
         (verdicts.filter(~F.col("is_valid")).withColumn("reason", F.lit("validation errors"))
          .write.mode("overwrite").parquet(store.path(f"quarantine/stream_dead_letters/batch_id={batch_id}")))
