@@ -43,15 +43,16 @@ class Change:
         """The table as this run has changed it so far, or only some of its parts; None if it never was written."""
         return self.store.read(self.parts, self.schemas, name, parts)
 
-    def replace(self, name: str, rows: DataFrame, part: str, parts: list[str] | None = None) -> list[str]:
+    def replace(self, name: str, rows: DataFrame, part: str, parts: list[str] | None = None, placed: bool = False) -> list[str]:
         """Put ``rows`` in place of ``parts`` (default: of those that rows fall into); column ``part`` tells a row's part.
 
+        With ``placed`` the rows are written where they are; else they are first dealt out by part, which is a shuffle.
         Returns the parts that were replaced.
         """
         folder = f"{self.store.root}/data/{name}/{uuid.uuid4().hex[:12]}"
         kept = rows.drop(part)
-        (rows.select(*kept.columns, F.coalesce(F.col(part).cast("string"), F.lit("none")).alias("_part"))
-         .repartition("_part", *kept.columns[:1]).write.partitionBy("_part").parquet(folder))
+        named = rows.select(*kept.columns, F.coalesce(F.col(part).cast("string"), F.lit("none")).alias("_part"))
+        (named if placed else named.repartition("_part", *kept.columns[:1])).write.partitionBy("_part").parquet(folder)
         self.schemas[name] = kept.schema.json()
         written = self.store.spark.read.schema(kept.schema.add("_part", "string")).parquet(folder)
         new = {r["_part"]: Part(f"{folder}/_part={r['_part']}", r["count"]) for r in written.groupBy("_part").count().collect()}

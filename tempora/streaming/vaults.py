@@ -2,8 +2,8 @@
 
 A late row can fall into the middle of a key's versions and bring back changes
 that its neighbours had hidden.  So the rows of valid files are kept, and the
-versions of the keys that a batch touches are made again from all their rows; the
-other keys' versions stay.  Rows, versions, quarantine and the number of the
+versions of the years that a batch touches are made again from all their rows, in
+one shuffle; the other years' versions stay.  Rows, versions, quarantine and the number of the
 batch take effect in one state of the store.  A batch that is replayed after a
 stop is told by its number and changes nothing.
 """
@@ -42,9 +42,10 @@ def apply_batch(store: StateStore, vault: Vault, batch: DataFrame, number: int)
     store.load()
     if store.batches.get(vault.feed, -1) >= number:
         return
-    change, rows, spark = store.change(), batch.persist(), batch.sparkSession
+    change, rows, spark = store.change(), batch, batch.sparkSession
     valid = rows
     if vault.verdicts:
+        rows = batch.persist()
         verdicts = vault.verdicts(spark, rows).persist()
         valid = rows.join(verdicts.filter("is_valid").select("source_file"), "source_file", "left_semi")
         invalid = rows.join(verdicts.filter("NOT is_valid").select("source_file"), "source_file", "left_semi")
@@ -54,22 +55,20 @@ def apply_batch(store: StateStore, vault: Vault, batch: DataFrame, number: int)
     keyed = valid.select(*batch.columns).dropna(subset=vault.keys)
     # Parts of rows are named by year and batch, so they are only ever added to.
     name = f"{vault.feed}_rows"
-    new = change.replace(name, keyed.withColumn("_part", F.concat_ws("-", F.year(vault.date_col), F.lit(number))), "_part")
+    # Ranges of dates keep the rows of a year in few tasks, and thus in few files.
+    dealt = keyed.repartitionByRange(vault.date_col, "security_id")
+    new = change.replace(name, dealt.withColumn("_part", F.concat_ws("-", F.year(vault.date_col), F.lit(number))), "_part", placed=True)
     years = sorted({part.rpartition("-")[0] for part in new})
     if years:
-        touched = change.table(name, new).select(*vault.keys).distinct()
         all_rows = change.table(name, [p for p in change.parts[name] if p.rpartition("-")[0] in years])
-        versions = vault.versions(all_rows.join(touched, vault.keys, "left_semi"))
-        old = change.table(f"{vault.feed}_vault", years)
-        if old is not None:
-            versions = old.join(touched, vault.keys, "left_anti").unionByName(versions)
-        change.replace(f"{vault.feed}_vault", versions.withColumn("_year", F.year(vault.date_col)), "_year", years)
+        versions = vault.versions(all_rows.repartitionByRange(vault.date_col, "security_id"))
+        change.replace(f"{vault.feed}_vault", versions.withColumn("_year", F.year(vault.date_col)), "_year", years, placed=True)
     change.batches[vault.feed] = number
     change.log = [(vault.feed, "SUCCESS", rows.count())]
     change.commit()
     if vault.verdicts:
         verdicts.unpersist()
-    rows.unpersist()
+        rows.unpersist()
 
 
 def stream_vault(spark: SparkSession, landing: str, vault: Vault, store: StateStore, checkpoint: str, max_files: int | None = None) -> DataFrame:
