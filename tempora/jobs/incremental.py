@@ -32,6 +32,8 @@ TICK = dt.timedelta(microseconds=1)
 # The order in which rows of one key apply.
 FLOW_ORDER = ["arrived_at", "source_file", *FLOW_VALUES]
 PRICE_ORDER = ["arrived_at", "source_file", "close", "volume", "open", "high", "low"]
+# What tells which delivery of a price is the known one.
+KNOWN_PRICE = ["security_id", "price_date", *PRICE_VALUES, "source_file", "arrived_at"]
 
 
 def _taken(change: Change, feeds: Feeds, name: str, before: dt.datetime | None) -> DataFrame:
@@ -59,22 +61,25 @@ def _merged(change: Change, name: str, batch: DataFrame, keys: list[str], date_c
     if not years:
         return []
     old = change.table(name, years)
+    # Ranges of dates keep the rows of a year in few tasks, so that they are shuffled once and written to few files.
+    ranges = [date_col, "security_id"]
     if old is None:
-        vault = version_history(batch, keys, [F.col(c).asc_nulls_last() for c in order], tracked, carry=carry)
+        vault = version_history(batch.repartitionByRange(*ranges), keys, [F.col(c).asc_nulls_last() for c in order], tracked, carry=carry)
     else:
         old = old.select(*keys, *tracked, *carry, "valid_from", "valid_to", "is_current")
-        vault = merge_versions(old, batch, keys, [F.col(c) for c in order], tracked, carry=carry)
-    return change.replace(name, shown(vault).withColumn("_year", F.year(date_col)), "_year", years)
+        vault = merge_versions(old, batch, keys, [F.col(c) for c in order], tracked, carry=carry, ranges=ranges)
+    return change.replace(name, shown(vault).withColumn("_year", F.year(date_col)), "_year", years, placed=True)
 
 
 def _load_prices(change: Change, batch: DataFrame, actions: DataFrame, master: DataFrame) -> None:
     """Bring the known prices, the adjustment steps and the price fact up to date."""
-    new = batch.filter("security_id is not null and price_date is not null and close > 0")
+    new = batch.filter("security_id is not null and price_date is not null and close > 0").select(*KNOWN_PRICE)
     years = _years(new, "price_date")
     if years:
         old = change.table("known_prices", years)
-        known = prices.known_prices(new if old is None else old.unionByName(new))
-        change.replace("known_prices", known.withColumn("_year", F.year("price_date")), "_year", years)
+        rows = new if old is None else old.select(*KNOWN_PRICE).unionByName(new)
+        known = prices.latest_delivered(rows.repartitionByRange("price_date", "security_id"))
+        change.replace("known_prices", known.withColumn("_year", F.year("price_date")), "_year", years, placed=True)
     if not actions.isEmpty():
         before = change.table("corporate_actions")
         change.replace("corporate_actions", (actions if before is None else before.unionByName(actions)).withColumn("_all", F.lit("all")), "_all")
@@ -89,17 +94,21 @@ def _load_prices(change: Change, batch: DataFrame, actions: DataFrame, master: D
     moved = steps if steps_before is None else steps.exceptAll(steps_before).unionByName(steps_before.exceptAll(steps))
     since = (new.select("security_id", "price_date").unionByName(moved.select("security_id", date_lit(prices.EARLIEST).alias("price_date")))
              .groupBy("security_id").agg(F.min("price_date").alias("_since")))
-    adjusted = prices.adjust_by_steps(known.join(since.select("security_id"), "security_id", "left_semi"), steps)
+    # One row per security; stored, so that Spark sees how small it is and shuffles no prices to join it.
+    change.replace("changed_since", since.withColumn("_all", F.lit("all")), "_all", ["all"])
+    since = change.table("changed_since")
+    first = since.agg(F.min("_since")).first()[0]
+    years = [y for y in change.parts["known_prices"] if first is not None and int(y) >= first.year]
+    changed = known.select("security_id", "price_date", *PRICE_VALUES).join(since.select("security_id"), "security_id", "left_semi")
+    adjusted = prices.adjust_by_steps(changed.repartition("security_id"), steps)
     # The day after a changed one has another change from the day before, and it is later, so it is made again too.
     fact = (prices.fact_daily_prices(adjusted, master, *PRICE_FACT_RANGE).join(since, "security_id")
-            .filter("price_date >= _since").drop("_since").withColumn("_year", F.year("price_date")))
-    change.replace("changed_prices", fact, "_year", list(change.parts.get("changed_prices", {})))
-    changed = change.table("changed_prices")
-    years = list(change.parts["changed_prices"])
+            .filter("price_date >= _since").drop("_since"))
     stored = change.table("fact_daily_prices", years)
     if stored is not None:
-        changed = stored.join(changed.select("security_id", "price_date"), ["security_id", "price_date"], "left_anti").unionByName(changed)
-    change.replace("fact_daily_prices", changed.withColumn("_year", F.year("price_date")), "_year", years)
+        kept = stored.join(since, "security_id", "left").filter("_since IS NULL OR price_date < _since")
+        fact = kept.select(*fact.columns).unionByName(fact)
+    change.replace("fact_daily_prices", fact.withColumn("_year", F.year("price_date")), "_year", years, placed=True)
 
 
 def load_arrivals(store: StateStore, feeds: Feeds, before: dt.datetime | None = None) -> list[tuple[str, int, int]]:
@@ -126,7 +135,7 @@ def load_arrivals(store: StateStore, feeds: Feeds, before: dt.datetime | None =
                         shown=with_net_flows)
         if years:
             fact = flow_fact_of(change.table("vault_flows", years), master, *FLOW_FACT_RANGE)
-            change.replace("fact_institutional_flows", fact.withColumn("_year", F.year("flow_date")), "_year", years)
+            change.replace("fact_institutional_flows", fact.withColumn("_year", F.year("flow_date")), "_year", years, placed=True)
 
     fed_by = {"vault_prices": "price_feed", "vault_financials": "financial_feed", "vault_flows": "flow_feed", "fact_daily_prices": "price_feed",
               "fact_quarterly_financials": "financial_feed", "fact_institutional_flows": "flow_feed"}
