@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 from tempora.session import run_folder
 
-#: Rows of one file that are numbered together; bounds what one group of a window holds.
-CHUNK_ROWS = 65_536
-
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
@@ -40,21 +41,33 @@ def fresh_name(df: DataFrame, name: str) -> str:
 def numbered_within(df: DataFrame, group: str, number: str, purpose: str) -> DataFrame:
     """``df`` with ``number``: 0, 1, 2, ... without gaps within each value of ``group``.
 
-    No group is gathered in one task.  The rows are written once; a row's place
-    in its file then identifies it for good, so each stretch of ``CHUNK_ROWS``
-    rows of a file is numbered by itself and shifted by the rows of the group
-    in all stretches before it.  NULL is a group like any other.
+    No row is shuffled and no group is gathered in one task.  Each task numbers
+    the rows that it writes, which fixes the numbers for good; then they are
+    shifted by the rows of the group in all tasks before it.  NULL is a group
+    like any other.
     """
-    place, chunk, before, own_group, own_chunk = (fresh_name(df, n) for n in ("_place", "_chunk", "_before", "_group", "_chunk_of"))
-    rows = written(df, purpose).select(
-        "*", F.col("_metadata.row_index").alias(place),
-        F.concat_ws(":", F.col("_metadata.file_name"),
-                    F.floor(F.col("_metadata.row_index") / CHUNK_ROWS).cast("string")).alias(chunk))
-    own = Window.partitionBy(group, chunk).orderBy(place)
-    earlier = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy(group, chunk).count()
-              .select(F.col(group).alias(own_group), F.col(chunk).alias(own_chunk),
-                      F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before)))
-    local = rows.withColumn(number, F.row_number().over(own) - 1)
-    joined = local.join(starts, local[group].eqNullSafe(starts[own_group]) & (local[chunk] == starts[own_chunk]))
+    task, before, own_group, own_task = (fresh_name(df, n) for n in ("_task", "_before", "_group", "_task_of"))
+    local = df.withColumns({task: F.spark_partition_id(), number: _place_in_task(F.col(group))})
+    rows = written(local, purpose)
+    earlier = Window.partitionBy(group).orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
+    # Written, so that Spark sees how small this table is before it plans the join.
+    starts = written(rows.groupBy(group, task).count()
+                     .select(F.col(group).alias(own_group), F.col(task).alias(own_task),
+                             F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before)), f"{purpose}_starts")
+    joined = rows.join(starts, rows[group].eqNullSafe(starts[own_group]) & (rows[task] == starts[own_task]))
     return joined.withColumn(number, F.col(number) + F.col(before)).select(*df.columns, number)
+
+
+def _place_in_task(group: Column) -> Column:
+    """How many rows of the same group the task has met before."""
+
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        met: Counter = Counter()
+        for batch in batches:
+            codes, values = pd.factorize(batch, use_na_sentinel=False)
+            keys = [None if pd.isna(v) else v for v in values]
+            first = np.array([met[k] for k in keys], dtype="int64")
+            yield pd.Series(first[codes] + pd.Series(codes).groupby(codes).cumcount().to_numpy())
+            met.update(dict(zip(keys, np.bincount(codes).tolist(), strict=True)))
+
+    return F.pandas_udf(places, "bigint", PandasUDFType.SCALAR_ITER).asNondeterministic()(group)
