@@ -9,7 +9,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
 
 from tempora.session import run_folder
 
@@ -70,4 +69,4 @@ def _place_in_task(group: Column) -> Column:
             yield pd.Series(first[codes] + pd.Series(codes).groupby(codes).cumcount().to_numpy())
             met.update(dict(zip(keys, np.bincount(codes).tolist(), strict=True)))
 
-    return F.pandas_udf(places, "bigint", PandasUDFType.SCALAR_ITER).asNondeterministic()(group)
+    return F.pandas_udf(places, "bigint").asNondeterministic()(group)
