@@ -34,6 +34,8 @@ BLOCK_CHARS = 16_000_000
 WORD_GROUPS = 512
 #: Distinct words of a group whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 2_000_000
+#: Texts whose sequences or ids leave a task in one batch.
+ROWS_OUT = 200
 
 # A split before a lone space is always a split of PATTERN too, and much faster to find.
 # The white space is that of Unicode.
@@ -149,10 +151,10 @@ def _texts_out(text_col: str, kept: list[str]):
             words, flat, starts = block.words()
             told = _told(words)
             rows = rows.select(kept)
-            for i in range(0, len(block.texts), 200):
+            for i in range(0, len(block.texts), ROWS_OUT):
                 # Small numbers take fewer bytes; the first letter tells how many.
                 packed = [(x.astype(np.uint16), b"H") if not len(x) or x.max() < 65536 else (x, b"I")
-                          for x in (_gather(flat, starts, t) for t in block.texts[i:i + 200])]
+                          for x in (_gather(flat, starts, t) for t in block.texts[i:i + ROWS_OUT])]
                 part = rows.slice(i, len(packed)).combine_chunks()
                 columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in part.columns]
                 yield pa.record_batch([*columns, pa.array([at] * len(packed), pa.int64()), pa.array([told] * len(packed), pa.int64()),
@@ -196,13 +198,14 @@ def _put_together(kept: list[str], ids_col: str, schema: pa.Schema):
         starts = np.concatenate([[0], np.cumsum(np.concatenate([none, *(sizes for sizes, _ in found)]), dtype=np.int64)])
         flat = np.frombuffer(b"".join(data for _, data in found), np.int32)
         place = np.argsort(numbers)
-        done = []
-        for packed in texts.column("_sequence").to_pylist():
-            sequence = np.frombuffer(packed, np.uint16 if packed[:1] == b"H" else np.int32, offset=1)
-            done.append(_gather(flat, starts, place[sequence]))
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in done], dtype=np.int64)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([none, *done])))
-        return pa.table([*(texts.column(c) for c in kept), lists.cast(schema.field(ids_col).type)], schema=schema)
+        parts, sequences = [], texts.column("_sequence").to_pylist()
+        # Ids leave in small batches, so neither side holds those of a whole block several times.
+        for i in range(0, len(sequences), ROWS_OUT):
+            done = [_gather(flat, starts, place[np.frombuffer(x, np.uint16 if x[:1] == b"H" else np.int32, offset=1)])
+                    for x in sequences[i:i + ROWS_OUT]]
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in done], dtype=np.int64)]).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(done))).cast(schema.field(ids_col).type))
+        return pa.table([*(texts.column(c) for c in kept), pa.chunked_array(parts)], schema=schema)
     return together
 
 
@@ -235,17 +238,15 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_c
 def decode(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``df`` with the bytes that the ids stand for.
 
-    The token-byte table is as large as the vocabulary, so it is joined where
-    the ids are.  NULL ids give no bytes; an id outside the table fails the job.
+    Spark looks the ids up where they are, in a table as large as the
+    vocabulary, so they go to no Python worker.  NULL ids give no bytes; an id
+    outside the table fails the job.
     """
     table = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    shared = df.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf("binary")
-    def joined(ids: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids], pa.binary())
-
-    return df.withColumn(bytes_col, joined(F.col(ids_col)))
+    # A byte is written as the character of its number, so any other character can part the tokens.
+    tokens = F.split(F.lit("\u0100".join(t.decode("latin-1") for t in table)), "\u0100", -1)
+    unknown = F.raise_error(F.lit("an id is not in the vocabulary")).cast("string")
+    texts = F.transform(F.col(ids_col), lambda i: F.coalesce(F.get(tokens, i.try_cast("int")), unknown))
+    return df.withColumn(bytes_col, F.coalesce(F.encode(F.array_join(texts, ""), "ISO-8859-1"), F.lit(b"")))

@@ -112,6 +112,21 @@ def test_bpe_ids_are_those_of_the_library_and_decode(spark):
     assert all(bytes(r["decoded"]).decode() == (TEXTS[r["_place"]] or "") for r in out)
 
 
+def test_ids_are_decoded_without_python_workers(spark):
+    # Tokens made up for the test: parts of letters, a line end, and a rank that no token has.
+    ranks = {b"a": 0, b"\xc4": 1, b"\x80": 2, b"\n\x00": 3, b"\xff|": 5}
+    ids = [[0, 1, 2, 3, 5, 4, 0], [], None, [5]]
+    out = byte_bpe.decode(spark.createDataFrame(list(enumerate(ids)), "id int, ids array<bigint>"), ranks)
+    assert {r["id"]: bytes(r["decoded"]) for r in out.collect()} == {0: b"a\xc4\x80\n\x00\xff|a", 1: b"", 2: b"", 3: b"\xff|"}
+    assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("wrong", [6, -1, 2**32, None])
+def test_an_id_outside_the_vocabulary_fails(spark, wrong):
+    with pytest.raises(Exception, match="not in the vocabulary"):
+        byte_bpe.decode(spark.createDataFrame([([0, wrong],)], "ids array<bigint>"), {b"a": 0, b"b": 5}).collect()
+
+
 def test_fingerprints_tell_equal_texts_and_locate_edits():
     a = "First one. Second one.\nThird here.\n\nNew section."
     b = a.replace("Third", "Fourth")
